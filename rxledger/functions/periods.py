@@ -23,10 +23,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: White space trimmed around a period.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def period_text(c: Column | str) -> Column:
+    """A period with surrounding white space removed."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def is_valid_period(c: Column | str) -> Column:
+    """True for six digits ``yyyyMM`` with a month 01-12 (white space around allowed)."""
+    return F.coalesce(period_text(c).rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), F.lit(False))
+
+
 def period_month(c: Column | str) -> Column:
     """First day of a ``yyyyMM`` period; null when it is null or malformed."""
-    digits = F.regexp_extract(_col(c), PERIOD_PATTERN, 1)
-    return F.when(digits != "", F.to_date(digits, "yyyyMM"))
+    return F.when(is_valid_period(c), month_of_digits(period_text(c)))
+
+
+def month_of_digits(d: Column) -> Column:
+    """First day of ``yyyyMM`` digits, computed arithmetically and never failing."""
+    year = F.greatest(F.substring(d, 1, 4).try_cast("int"), F.lit(1))
+    month = F.least(F.greatest(F.substring(d, 5, 2).try_cast("int"), F.lit(1)), F.lit(12))
+    return F.make_date(year, month, F.lit(1))
 
 
 def six_digit_month(digits: Column) -> Column:

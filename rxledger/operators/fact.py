@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.codes import clean_code
-from rxledger.functions.periods import period_month
+from rxledger.functions.periods import is_valid_period, month_of_digits, period_text
 
 #: Columns a prescribing line must carry, in the reason order used by the quarantine.
 REQUIRED = ("sha", "pct", "practice", "bnf_code", "bnf_name", "items", "net_cost",
@@ -36,20 +36,20 @@ KEY = ("file_path", "line_no")
 def line_reasons(period: Column | None = None) -> Column:
     """Sorted array of the reasons a raw line fails validation (empty when valid)."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in REQUIRED]
-    checks.append(F.when(period_month(period if period is not None else F.col("period")).isNull(),
+    checks.append(F.when(~is_valid_period(period if period is not None else F.col("period")),
                          F.lit("bad_period")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
 def is_valid_line() -> Column:
-    cond = period_month("period").isNotNull()
+    cond = is_valid_period("period")
     for c in REQUIRED:
         cond = cond & F.col(c).isNotNull()
     return cond
 
 
 def normalised(rx: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Row-wise normalisation of raw lines to the fact layout (no validation)."""
+    """Row-wise normalisation of lines that passed ``is_valid_line`` to the fact layout."""
     return rx.select(
         "file_path", "line_no",
         clean_code("sha").alias("sha"),
@@ -58,7 +58,7 @@ def normalised(rx: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         clean_code("bnf_code").alias("bnf_code"),
         F.trim("bnf_name").alias("bnf_name"),
         "items", "net_cost", "actual_cost", "quantity",
-        period_month("period").alias("month"),
+        month_of_digits(period_text("period")).alias("month"),
         *extra,
     )
 
@@ -78,8 +78,13 @@ def fact_lines(rx: DataFrame, where: Column | None = None, extra: tuple[str, ...
 
 
 def latest_month(rx: DataFrame) -> Column:
-    """The latest fact month as a scalar subquery column (no de-duplication needed)."""
-    return valid_lines(rx).agg(F.max("month")).scalar()
+    """The latest fact month as a scalar subquery column.
+
+    No de-duplication is needed for a maximum, and ``yyyyMM`` text orders like
+    its months, so the maximum is taken over the text and converted once.
+    """
+    last = rx.filter(is_valid_line()).agg(F.max(period_text("period")).alias("p"))
+    return last.select(F.when(F.col("p").isNotNull(), month_of_digits(F.col("p")))).scalar()
 
 
 def month_value(last_month: str | None, rx: DataFrame) -> Column:
