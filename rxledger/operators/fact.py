@@ -38,7 +38,7 @@ def line_reasons(period: Column | None = None) -> Column:
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in REQUIRED]
     checks.append(F.when(~is_valid_period(period if period is not None else F.col("period")),
                          F.lit("bad_period")))
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+    return F.sort_array(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
 def is_valid_line() -> Column:
