@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.codes import code_level, is_generic, starts_with_any
@@ -78,6 +78,41 @@ def monthly_series(lines: DataFrame, org_column: str | None = None) -> DataFrame
     return totals.select(*cols).orderBy(*(["org"] if org_column else []), "month")
 
 
+def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None = None,
+                    months: int = WINDOW_MONTHS) -> DataFrame:
+    """The monthly series of the five years to the latest month, in one pass over the lines.
+
+    ``valid`` are valid, normalised lines with repeats.  The latest month is that
+    of *all* lines, so every line is needed, but only the kept lines need
+    de-duplicating: lines the predicate rejects lose their identity and collapse
+    to one row per month in the map-side partial aggregate, while kept lines are
+    grouped on ``(file_path, line_no)``.  The latest month is then read off the
+    per-month result (one row per month), so the table is scanned once instead
+    of once for the latest month and once for the series.
+    """
+    keep = F.coalesce(predicate, F.lit(False))
+    keyed = valid.select(
+        "month", keep.alias("_keep"),
+        F.when(keep, F.col(org_column) if org_column else F.lit(None).cast("string")).alias("_org"),
+        F.when(keep, F.col("file_path")).alias("_f"), F.when(keep, F.col("line_no")).alias("_l"),
+        F.when(keep, F.col("items")).alias("items"), F.when(keep, F.col("actual_cost")).alias("actual_cost"),
+        F.when(keep, F.col("quantity")).alias("quantity"))
+    lines = keyed.groupBy("month", "_keep", "_org", "_f", "_l").agg(
+        F.first("items").alias("items"), F.first("actual_cost").alias("actual_cost"),
+        F.first("quantity").alias("quantity"))
+    per = lines.groupBy("month", "_org").agg(
+        F.max("_keep").alias("_kept"),
+        F.sum("items").cast("bigint").alias("items"), money_sum("actual_cost").alias("actual_cost"),
+        F.sum("quantity").cast("bigint").alias("quantity"))
+    # One row per month (and organisation kept): the window runs over that short list.
+    last = F.max("month").over(Window.partitionBy(F.lit(1)))
+    series = per.withColumn("_last", last).filter(
+        F.col("_kept") & (F.col("month") > F.add_months(F.col("_last"), -months)))
+    cols = ([F.col("_org").alias("org")] if org_column else []) + [
+        "month", "items", format_money("actual_cost").alias("actual_cost"), "quantity"]
+    return series.select(*cols).orderBy(*(["org"] if org_column else []), "month")
+
+
 def month_spine(start: Column, end: Column) -> DataFrame | Column:
     """Array of every month from ``start`` to ``end`` inclusive (empty when start > end)."""
     return F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))).otherwise(

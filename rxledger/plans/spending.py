@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.codes import starts_with_any
 from rxledger.functions.money import MONEY, format_money, money_sum
-from rxledger.operators.fact import fact_lines, latest_month, month_value
+from rxledger.operators.fact import fact_lines, latest_month, month_value, valid_lines
 from rxledger.operators.spending import (Selection, in_window, month_spine, monthly_series,
-                                         spending_summaries, spending_totals)
+                                         spending_summaries, spending_totals, trailing_series)
 from rxledger.plans.reference import GENERIC_RE, LAST_MONTH_CTE, with_fact
 from rxledger.sources.tables import read_table
 
@@ -34,8 +34,9 @@ def spending_series(spark: SparkSession, tables_dir: str, selection: Selection,
                     last_month: str | None = None) -> DataFrame:
     """Monthly items, cost text and quantity of the selected lines in the five-year window."""
     rx = read_table(spark, tables_dir, "rx_lines")
-    last = month_value(last_month, rx)
-    lines = fact_lines(rx, where=selection.predicate() & in_window(last))
+    if last_month is None:
+        return trailing_series(valid_lines(rx), selection.predicate())
+    lines = fact_lines(rx, where=selection.predicate() & in_window(month_value(last_month, rx)))
     return monthly_series(lines)
 
 
@@ -112,10 +113,12 @@ def spending_by_orgs(spark, tables_dir, level: str = "ccg", orgs: Sequence[str]
                      codes: Sequence[str] | None = None, last_month=None):
     """One monthly series per organisation for any organisations and drug prefixes."""
     sel = Selection(codes=codes, org_level=level, orgs=orgs)
+    org_column = {"practice": "practice", "ccg": "pct"}[level]
     rx = read_table(spark, tables_dir, "rx_lines")
-    last = month_value(last_month, rx)
-    lines = fact_lines(rx, where=sel.predicate() & in_window(last))
-    return monthly_series(lines, org_column={"practice": "practice", "ccg": "pct"}[level])
+    if last_month is None:
+        return trailing_series(valid_lines(rx), sel.predicate(), org_column)
+    lines = fact_lines(rx, where=sel.predicate() & in_window(month_value(last_month, rx)))
+    return monthly_series(lines, org_column=org_column)
 
 
 def generic_spending(spark, tables_dir, last_month=None):
