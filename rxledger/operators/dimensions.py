@@ -167,6 +167,16 @@ def current_chemical_names(chem_names: DataFrame) -> DataFrame:
         F.max_by(F.struct("name", "period"), "period").alias("c")).select("chemical_code", "c.name", "c.period")
 
 
+def attach_chemical_names(fact: DataFrame, chem_names: DataFrame) -> DataFrame:
+    """Fact lines with the current name of their chemical (first nine characters of the code).
+
+    The names table has one row per chemical, so the join never changes the line count.
+    """
+    names = current_chemical_names(chem_names).select(
+        F.col("chemical_code").alias("_chem"), F.col("name").alias("chemical_name"))
+    return fact.withColumn("_chem", F.substring("bnf_code", 1, 9)).join(names, "_chem", "left").drop("_chem")
+
+
 def require_columns(df: DataFrame, required, what: str) -> DataFrame:
     """Fail the job when a row lacks a required column; the check runs inside the plan."""
     checked = []

@@ -114,6 +114,22 @@ def replace_bnf_table(new_dictionary: DataFrame, path: str) -> None:
     replace_table(checked, path)
 
 
+def load_bnf_latest(spark: SparkSession, landing_root: str, dest: str, pattern: str = r"bnf_codes") -> str:
+    """Replace the dictionary table with the most recently landed dictionary file.
+
+    The landing folder is listed (no contents read), the newest matching file
+    by modification time is read with the fixed dictionary schema, checked for its
+    required columns and written over the table.  Returns the file loaded.
+    """
+    from rxledger.sources.csv_files import scan_bnf_csv, scan_landing_zone
+    listing = scan_landing_zone(spark, landing_root, pattern)
+    newest = listing.agg(F.max_by("path", F.struct("modified_at", "path")).alias("p")).first()["p"]
+    if newest is None:
+        raise FileNotFoundError(f"no dictionary file matching {pattern!r} under {landing_root}")
+    replace_bnf_table(scan_bnf_csv(spark, newest), dest)
+    return newest
+
+
 def bnf_code_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every prescribed code split into levels, flagged generic and checked against the dictionary."""
     codes = fact_lines(read_table(spark, tables_dir, "rx_lines")).groupBy("bnf_code").agg(

@@ -173,6 +173,13 @@ def refresh_spending_summaries(spark, tables_dir):
     return spending_summaries(fact_lines(rx))
 
 
+def refresh_summary_months(fact: DataFrame, changed_months: DataFrame, path: str) -> None:
+    """Rewrite the summary partitions of the months whose lines changed; other months stay."""
+    from rxledger.sources.sinks import replace_partitions
+    touched = fact.join(F.broadcast(changed_months.select("month").distinct()), "month", "left_semi")
+    replace_partitions(spending_summaries(touched), path, ["month"])
+
+
 def update_spending_expectations(spark, tables_dir, last_month=None):
     """Each checked series as month-ordered arrays: the expectations later checks compare to.
 
