@@ -104,9 +104,11 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
         F.max("_keep").alias("_kept"),
         F.sum("items").cast("bigint").alias("items"), money_sum("actual_cost").alias("actual_cost"),
         F.sum("quantity").cast("bigint").alias("quantity"))
-    # One row per month (and organisation kept): the window runs over that short list.
-    last = F.max("month").over(Window.partitionBy(F.lit(1)))
-    series = per.withColumn("_last", last).filter(
+    # The latest month comes from one row per calendar month (a list bounded by the
+    # calendar, broadcast back on ``month``), never from the per-organisation rows.
+    calendar = per.groupBy("month").agg(F.lit(1).alias("_one")).withColumn(
+        "_last", F.max("month").over(Window.partitionBy("_one"))).select("month", "_last")
+    series = per.join(F.broadcast(calendar), "month").filter(
         F.col("_kept") & (F.col("month") > F.add_months(F.col("_last"), -months)))
     cols = ([F.col("_org").alias("org")] if org_column else []) + [
         "month", "items", format_money("actual_cost").alias("actual_cost"), "quantity"]
