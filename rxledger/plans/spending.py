@@ -40,6 +40,29 @@ def spending_series(spark: SparkSession, tables_dir: str, selection: Selection,
     return monthly_series(lines)
 
 
+def read_fact_table(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The written fact table (month-partitioned, codes already clean)."""
+    from rxledger.operators.fact import FACT_COLUMNS
+    from rxledger.sources.schemas import FACT
+    return spark.read.schema(FACT).parquet(fact_path).select(*FACT_COLUMNS)
+
+
+def series_over_fact(spark: SparkSession, fact_path: str, selection: Selection,
+                     last_month: str | None = None) -> DataFrame:
+    """A checked series read from the written fact table.
+
+    The latest month is read from the table's month partitions (a footer-only
+    scan), so the window becomes a literal: Parquet reads only the partitions of
+    the five-year window, and code prefixes reach the scan as ``StringStartsWith``.
+    """
+    fact = read_fact_table(spark, fact_path)
+    last = last_month or fact.agg(F.max("month")).first()[0]
+    if last is None:
+        return monthly_series(fact.limit(0))
+    window = in_window(F.lit(last).cast("date"))
+    return monthly_series(fact.filter(selection.predicate() & window))
+
+
 def presentation_by_all(spark, tables_dir, code=PRESENTATION, last_month=None):
     """National monthly spending on one presentation."""
     return spending_series(spark, tables_dir, Selection(codes=[code], exact=True), last_month)

@@ -78,3 +78,15 @@ def test_expectations_match_series(spark, mid_dir):
     assert e.months == [r.month for r in rows]
     assert e.cost == [r.actual_cost for r in rows]
     assert len(e.items) == len(e.quantity) == len(e.months)
+
+
+def test_series_over_written_fact_table_prunes_and_pushes(spark, small_dir, scratch):
+    from rxledger.plans.ingest import Warehouse, load_prescribing_lines
+    from rxledger.sources.tables import read_table
+    wh = Warehouse(scratch + "/wh")
+    load_prescribing_lines(spark, read_table(spark, small_dir, "rx_lines"), wh)
+    sel = sp.Selection(codes=["0201"])
+    over_table = sp.series_over_fact(spark, wh.fact, sel)
+    assert over_table.collect() == sp.bnf_section_by_all(spark, small_dir).collect()
+    plan = over_table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "StringStartsWith(bnf_code,0201)" in plan
