@@ -51,7 +51,7 @@ def month_of_digits(d: Column) -> Column:
 
 def six_digit_month(digits: Column) -> Column:
     """First day of six ``yyyyMM`` digits; null for an empty match or a month outside 01-12."""
-    return F.when(digits.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), F.to_date(digits, "yyyyMM"))
+    return F.when(digits.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), month_of_digits(digits))
 
 
 def folder_month(path: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.codes import code_level, is_generic, starts_with_any
+from rxledger.functions.codes import code_level, is_generic
 from rxledger.functions.money import MONEY, money_sum, ratio
 from rxledger.operators import sketches
 from rxledger.operators.fact import fact_lines, latest_month, month_value

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.functions.codes import clean_code, code_level, is_generic
+from rxledger.functions.codes import code_level, is_generic
 from rxledger.functions.money import money_sum, ratio
 from rxledger.operators import dimensions as dim
 from rxledger.operators.fact import fact_lines

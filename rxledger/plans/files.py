@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.functions.periods import file_name, folder_month, month_folder, name_month
+from rxledger.functions.periods import folder_month, month_folder, name_month
 from rxledger.operators import incremental as inc
 from rxledger.sources.sinks import append_table, write_table
 from rxledger.sources.tables import read_table
