@@ -57,3 +57,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared root (for ``DataFrame.checkpoint``)."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created with ``fresh_dir`` (never a path from an argument or the data)."""
+    root = shared_root(spark)
+    if not path.startswith(root + "/"):
+        raise ValueError(f"{path} is not a run folder under {root}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
