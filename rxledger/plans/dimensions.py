@@ -109,9 +109,21 @@ def refresh_bnf_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_bnf_table(new_dictionary: DataFrame, path: str) -> None:
-    """Validate, then replace the dictionary table wholly; a failed check leaves the old one."""
-    checked = dim.require_columns(new_dictionary.select(*BNF_COLUMNS), BNF_REQUIRED, "drug dictionary")
-    replace_table(checked, path)
+    """Validate, then replace the dictionary table wholly; a failed check leaves the old one.
+
+    An overwrite removes the old files before its job runs, so the required
+    columns are checked first (one pass that stops at the first bad row).
+    """
+    new = new_dictionary.select(*BNF_COLUMNS)
+    missing = None
+    for c in BNF_REQUIRED:
+        cond = F.col(c).isNull()
+        missing = cond if missing is None else (missing | cond)
+    bad = new.filter(missing).limit(1).collect()
+    if bad:
+        absent = [c for c in BNF_REQUIRED if bad[0][c] is None]
+        raise ValueError(f"drug dictionary: required column {absent[0]} is null; the table is unchanged")
+    replace_table(new, path)
 
 
 def load_bnf_latest(spark: SparkSession, landing_root: str, dest: str, pattern: str = r"bnf_codes") -> str:

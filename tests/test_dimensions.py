@@ -57,8 +57,14 @@ def test_merge_one_snapshot_at_a_time_equals_latest(spark, odd_dir):
     assert sorted(table.collect()) == sorted(dp.upsert_practices(spark, odd_dir).collect())
 
 
-def test_required_columns_fail_the_load(spark, scratch):
+def test_required_columns_fail_the_load_and_keep_the_old_table(spark, scratch, small_dir):
+    from rxledger.sources.tables import read_table
+    good = read_table(spark, small_dir, "bnf_codes")
+    dp.replace_bnf_table(good, scratch + "/bnf")
     bad = spark.createDataFrame(
         [tuple(["0101010A0AAAAAA", None] + ["x"] * 12)], ", ".join(f"{c} string" for c in dp.BNF_COLUMNS))
     with pytest.raises(Exception, match="required column chapter"):
         dp.replace_bnf_table(bad, scratch + "/bnf")
+    assert spark.read.parquet(scratch + "/bnf").count() == good.count()
+    with pytest.raises(Exception, match="required column chapter"):
+        dim.require_columns(bad, ("chapter",), "drug dictionary").collect()
