@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.codes import code_level, is_generic
 from rxledger.functions.money import MONEY, money_sum, ratio
 from rxledger.operators import sketches
-from rxledger.operators.fact import fact_lines, latest_month, month_value
+from rxledger.operators.fact import fact_lines, latest_month, month_value, valid_lines
 from rxledger.operators.spending import WINDOW_MONTHS, in_window, month_spine
 from rxledger.plans.dimensions import WEIGHTED_LIST_SIZE_CTE, weighted_list_size
 from rxledger.plans.reference import GENERIC_RE, LAST_MONTH_CTE, with_fact
@@ -113,7 +113,8 @@ def month_coverage(spark: SparkSession, tables_dir: str, last_month: str | None
     rx = read_table(spark, tables_dir, "rx_lines")
     last = month_value(last_month, rx)
     first = F.add_months(last, -(WINDOW_MONTHS - 1))
-    lines = fact_lines(rx).select("pct", "month")
+    # Distinct (group, month) pairs need no line de-duplication: copies share them.
+    lines = valid_lines(rx).select("pct", "month").distinct()
     orgs = lines.select(F.col("pct").alias("org")).distinct().unionByName(
         spark.range(1).select(F.lit("*").alias("org")))
     in_win = lines.filter(in_window(last) & (F.col("month") <= last))
