@@ -36,12 +36,14 @@ def ccg_spending_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discount_rate_by_ccg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ratio of actual cost to net ingredient cost per group."""
     g = _fact(spark, tables_dir).groupBy("pct", "month").agg(
         money_sum("net_cost").alias("net_cost"), money_sum("actual_cost").alias("actual_cost"))
     return g.withColumn("ratio", ratio(F.col("actual_cost"), F.col("net_cost")))
 
 
 def generic_share_by_practice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each practice's monthly items written as generics."""
     g = _fact(spark, tables_dir).groupBy("practice", "month").agg(
         F.sum(F.when(is_generic("bnf_code"), F.col("items")).otherwise(0)).cast("bigint").alias("generic_items"),
         F.sum("items").cast("bigint").alias("total_items"))
@@ -65,6 +67,7 @@ def price_per_unit_savings(spark: SparkSession, tables_dir: str, month: str | No
 
 
 def spending_yoy_change(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    """Cost per group and chemical in a month against the same month a year before."""
     rx = read_table(spark, tables_dir, "rx_lines")
     m = month_value(month, rx)
     before = F.add_months(m, -12)
@@ -93,6 +96,7 @@ def practice_cost_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_practices_by_cost_per_patient(spark: SparkSession, tables_dir: str, month: str | None = None,
                                       k: int = 10) -> DataFrame:
+    """The ``k`` practices with the highest cost per weighted patient in a month."""
     rows = practice_cost_per_patient(spark, tables_dir).filter(F.col("cost_per_astro_pu").isNotNull())
     m = F.to_date(F.lit(month)) if month else rows.agg(F.max("month")).scalar()
     top = rows.filter(F.col("month") == m).orderBy(F.desc("cost_per_astro_pu"), "practice").limit(k)
@@ -101,6 +105,7 @@ def top_practices_by_cost_per_patient(spark: SparkSession, tables_dir: str, mont
 
 
 def top_presentations_by_cost(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` costliest presentations of each calendar year."""
     per = _fact(spark, tables_dir).groupBy(F.year("month").alias("year"), "bnf_code").agg(
         money_sum("actual_cost").alias("actual_cost"), F.sum("items").cast("bigint").alias("items"))
     w = Window.partitionBy("year").orderBy(F.desc("actual_cost"), "bnf_code")
@@ -134,15 +139,18 @@ def month_coverage(spark: SparkSession, tables_dir: str, last_month: str | None
 
 
 def approx_distinct_practices_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and distinct prescribing practices per presentation."""
     return sketches.distinct_practices(_fact(spark, tables_dir).select("bnf_code", "practice"))
 
 
 def approx_cost_per_item_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of cost per item per chemical (sketch)."""
     return sketches.cost_per_item_quantiles(_fact(spark, tables_dir).select("bnf_code", "items", "actual_cost"))
 
 
 def heavy_hitter_presentations(spark: SparkSession, tables_dir: str, share: float = 0.005,
                                error: float = 0.001) -> DataFrame:
+    """Presentations holding more than ``share`` of all lines."""
     return sketches.heavy_hitters(_fact(spark, tables_dir).select("bnf_code"), share, error)
 
 

@@ -43,14 +43,17 @@ def practice_address_fallback(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def attach_ccg_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current practice with its group's name, region and dates."""
     return dim.ccg_details(_practices(spark, tables_dir), read_table(spark, tables_dir, "ccgs"))
 
 
 def geocode_practices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current practice's coordinates, looked up by normalised postcode."""
     return dim.geocode(_practices(spark, tables_dir), read_table(spark, tables_dir, "postcodes"))
 
 
 def dispensing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current practice flagged when its postcode is on the latest dispensing list."""
     return dim.dispensing_flags(_practices(spark, tables_dir), read_table(spark, tables_dir, "dispensing"))
 
 
@@ -63,6 +66,7 @@ def practices_with_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_sizes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly list sizes spread over their months, one row per band and gender."""
     return dim.list_sizes_long(read_table(spark, tables_dir, "list_sizes"))
 
 
@@ -73,6 +77,7 @@ def weighted_list_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_prescribing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact line with the names of its seven BNF levels (nulls when unknown)."""
     fact = fact_lines(read_table(spark, tables_dir, "rx_lines")).select("file_path", "line_no", "bnf_code")
     return dim.decode_codes(fact, read_table(spark, tables_dir, "bnf_codes")).select(
         "file_path", "line_no", "bnf_code", "chapter", "section", "para", "subpara", "chemical", "product",
@@ -80,6 +85,7 @@ def decode_prescribing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_adq(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact line's quantity in average daily quantities (null without an ADQ)."""
     fact = fact_lines(read_table(spark, tables_dir, "rx_lines")).select(
         "file_path", "line_no", "bnf_code", "quantity")
     return dim.with_adq(fact, read_table(spark, tables_dir, "adqs")).select(
@@ -171,6 +177,7 @@ def orphan_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def practice_openings_closings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices opening and closing per month, from the current practice table."""
     p = _practices(spark, tables_dir)
     events = p.select(F.explode(F.array(
         F.struct(F.trunc("open_date", "month").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),

@@ -21,14 +21,17 @@ def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest import record per importer rule; a blank record marks its source as an error."""
     return inc.latest_imports(_log(spark, tables_dir), inc.rules_frame(spark))
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest matching file per rule, locally by path and in the archive by time."""
     return inc.latest_snapshots(_log(spark, tables_dir), inc.rules_frame(spark))
 
 
 def archive_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files the archive does not hold yet."""
     return inc.archive_backlog(_log(spark, tables_dir))
 
 
@@ -38,6 +41,7 @@ def record_uploads(backlog: DataFrame, file_log_path: str) -> None:
 
 
 def restore_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule, the newest archived file when it is missing locally."""
     return inc.restore_backlog(_log(spark, tables_dir), inc.rules_frame(spark))
 
 
@@ -68,6 +72,7 @@ def file_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed file names normalised and sorted into PDPI, ADDR, CHEM or other."""
     paths = inc.of_kind(_log(spark, tables_dir), "landed").select("path").distinct()
     return paths.select("path", inc.normalised_name("path").alias("normalised_name"),
                         inc.file_kind("path").alias("kind"))

@@ -59,6 +59,7 @@ def measure_by_practice(spark: SparkSession, tables_dir: str, measure: str = "m_
 
 
 def measure_quarter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly measure values per practice: sums first, then the ratio."""
     return ms.quarter_totals(calculate_measures(spark, tables_dir))
 
 
@@ -76,6 +77,7 @@ def measure_per_weighted_list(spark: SparkSession, tables_dir: str, code: str =
 
 
 def measure_all_orgs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National monthly series of every measure, summed over practices."""
     return ms.national_series(calculate_measures(spark, tables_dir))
 
 
@@ -116,6 +118,7 @@ FIGURE_SCHEMA = ("measure string, practice string, quarter date, numerator doubl
 
 
 def figures_frame(spark: SparkSession, figures: Sequence[PublishedFigure] = PUBLISHED_FIGURES) -> DataFrame:
+    """Published figures as a table, for ``reconcile``."""
     import datetime as dt
     return spark.createDataFrame(
         [(f.measure, f.practice, dt.date.fromisoformat(f.quarter), float(f.numerator), float(f.denominator),
@@ -147,23 +150,28 @@ def reconcile(quarters: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def reconcile_measures(spark: SparkSession, tables_dir: str, figures: DataFrame | None = None) -> DataFrame:
+    """Quarter totals compared with published figures at each figure's precision."""
     figs = figures if figures is not None else figures_frame(spark)
     return reconcile(measure_quarter_totals(spark, tables_dir), figs)
 
 
 def measure_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deciles of each measure across practices per month."""
     return ms.deciles(calculate_measures(spark, tables_dir))
 
 
 def practice_measure_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each practice's percentile within its measure and month."""
     return ms.percentiles(calculate_measures(spark, tables_dir))
 
 
 def measure_outliers(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
+    """Practice values at least ``k`` standard deviations from the month's mean."""
     return ms.outliers(calculate_measures(spark, tables_dir), k)
 
 
 def quarter_measure_change_alerts(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Quarters whose value moved more than ``threshold`` points from the one before."""
     return ms.change_alerts(measure_quarter_totals(spark, tables_dir), threshold).select(
         "measure", "practice", "quarter", "calc_value", "previous_value", "change")
 

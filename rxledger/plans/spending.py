@@ -80,11 +80,13 @@ def bnf_section_by_all(spark, tables_dir, code=SECTION, last_month=None):
 
 def presentation_by_one_practice(spark, tables_dir, code=PRESENTATION, practice=PRACTICE,
                                  last_month=None):
+    """One practice's monthly spending on one presentation."""
     sel = Selection(codes=[code], exact=True, org_level="practice", orgs=[practice])
     return spending_series(spark, tables_dir, sel, last_month)
 
 
 def chemical_by_one_practice(spark, tables_dir, code=CHEMICAL, practice=PRACTICE, last_month=None):
+    """One practice's monthly spending on one chemical."""
     sel = Selection(codes=[code], org_level="practice", orgs=[practice])
     return spending_series(spark, tables_dir, sel, last_month)
 
@@ -97,6 +99,7 @@ def multiple_chemicals_by_one_practice(spark, tables_dir, codes: Sequence[str] =
 
 
 def bnf_section_by_one_practice(spark, tables_dir, code=SECTION, practice=PRACTICE, last_month=None):
+    """One practice's monthly spending on one BNF section."""
     sel = Selection(codes=[code], org_level="practice", orgs=[practice])
     return spending_series(spark, tables_dir, sel, last_month)
 
@@ -108,11 +111,13 @@ def presentation_by_one_ccg(spark, tables_dir, code=PRESENTATION, ccg=CCG, last_
 
 
 def chemical_by_one_ccg(spark, tables_dir, code=CHEMICAL, ccg=CCG, last_month=None):
+    """One group's monthly spending on one chemical, by the group on each line."""
     sel = Selection(codes=[code], org_level="ccg", orgs=[ccg])
     return spending_series(spark, tables_dir, sel, last_month)
 
 
 def bnf_section_by_one_ccg(spark, tables_dir, code=SECTION, ccg=CCG, last_month=None):
+    """One group's monthly spending on one BNF section, by the group on each line."""
     sel = Selection(codes=[code], org_level="ccg", orgs=[ccg])
     return spending_series(spark, tables_dir, sel, last_month)
 
