@@ -81,6 +81,25 @@ def measure_all_orgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.national_series(calculate_measures(spark, tables_dir))
 
 
+def measure_by_ccg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly measure values per commissioning group: practices' sums, then the ratio.
+
+    A practice-month counts toward the group carried by most of its lines (ties
+    to the smallest code), so a practice that moves group mid-history moves its
+    measures with it.  Groups sum numerators and non-null denominators first and
+    divide once; ratios are never averaged.
+    """
+    from rxledger.operators.history import dominant_value
+    values = calculate_measures(spark, tables_dir)
+    lines = fact_lines(read_table(spark, tables_dir, "rx_lines")).select("practice", "month", "pct")
+    group = dominant_value(lines, ["practice", "month"], "pct")
+    g = values.join(group, ["practice", "month"]).groupBy("measure", "pct", "month").agg(
+        F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator"),
+        F.count("*").alias("n_practices"))
+    return g.select("measure", "pct", "month", "numerator", "denominator",
+                    ratio(F.col("numerator"), F.col("denominator"), 100.0).alias("calc_value"), "n_practices")
+
+
 def measure_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each defined measure's last month against the latest fact month."""
     defs = ms.definitions_frame(spark).select(F.col("id").alias("measure"))
@@ -244,6 +263,18 @@ SELECT measure, month, sum(numerator) AS numerator, sum(denominator) AS denomina
        CASE WHEN sum(denominator) <> 0 THEN 100.0 * sum(numerator) / sum(denominator) END AS calc_value
 FROM mvalues GROUP BY 1, 2""", MEASURE_VALUES_CTE)
 
+MEASURE_BY_CCG_SQL = with_fact("""
+SELECT v.measure, g.pct, v.month, sum(v.numerator) AS numerator, sum(v.denominator) AS denominator,
+       CASE WHEN sum(v.denominator) <> 0 THEN 100.0 * sum(v.numerator) / sum(v.denominator) END AS calc_value,
+       count(*) AS n_practices
+FROM mvalues v JOIN (
+  SELECT practice, month, pct FROM (
+    SELECT practice, month, pct,
+           row_number() OVER (PARTITION BY practice, month ORDER BY count(*) DESC, pct) AS rn
+    FROM fact GROUP BY practice, month, pct) WHERE rn = 1) g
+  ON g.practice = v.practice AND g.month = v.month
+GROUP BY v.measure, g.pct, v.month""", MEASURE_VALUES_CTE)
+
 MEASURE_FRESHNESS_SQL = with_fact("""
 SELECT d.measure, l.last_month, (SELECT l FROM last) AS expected,
        coalesce(l.last_month = (SELECT l FROM last), false) AS ok

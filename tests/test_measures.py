@@ -17,6 +17,7 @@ CASES = [
     (mp.measure_quarter_totals, mp.MEASURE_QUARTER_TOTALS_SQL),
     (mp.measure_per_weighted_list, mp.MEASURE_PER_WEIGHTED_LIST_SQL),
     (mp.measure_all_orgs, mp.MEASURE_ALL_ORGS_SQL),
+    (mp.measure_by_ccg, mp.MEASURE_BY_CCG_SQL),
     (mp.measure_freshness, mp.MEASURE_FRESHNESS_SQL),
     (mp.reconcile_measures, mp.RECONCILE_MEASURES_SQL),
     (mp.measure_deciles, mp.MEASURE_DECILES_SQL),
@@ -69,3 +70,9 @@ def test_export_writes_json_and_csv(spark, small_dir, scratch):
     js = spark.read.json(scratch + "/out/measures")
     assert js.count() == mp.export_measure_series(spark, small_dir).count()
     assert os.path.isdir(scratch + "/out/spending/bnf_section_by_all")
+
+
+def test_group_measures_sum_to_national(spark, mid_dir):
+    groups = mp.measure_by_ccg(spark, mid_dir).groupBy("measure", "month").agg(F.sum("numerator").alias("n"))
+    nat = mp.measure_all_orgs(spark, mid_dir).select("measure", "month", F.col("numerator").alias("m"))
+    assert groups.join(nat, ["measure", "month"]).filter("abs(n - m) > 1e-6").count() == 0
