@@ -43,7 +43,10 @@ def period_month(c: Column | str) -> Column:
 
 
 def month_of_digits(d: Column) -> Column:
-    """First day of ``yyyyMM`` digits, computed arithmetically and never failing."""
+    """First day of ``yyyyMM`` digits, computed arithmetically and never failing.
+
+    Year 0000 (valid six digits) maps to year 1, the first year a date can hold.
+    """
     year = F.greatest(F.substring(d, 1, 4).try_cast("int"), F.lit(1))
     month = F.least(F.greatest(F.substring(d, 5, 2).try_cast("int"), F.lit(1)), F.lit(12))
     return F.make_date(year, month, F.lit(1))

@@ -10,7 +10,7 @@ grouping keys and a final aggregate; nothing is collected.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ class Selection:
     org_level: str = "all"
     orgs: Sequence[str] | None = None
     generic_only: bool = False
-    extra: tuple = field(default=())
 
     def predicate(self) -> Column:
         cond = F.lit(True)
@@ -115,7 +114,7 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
     return series.select(*cols).orderBy(*(["org"] if org_column else []), "month")
 
 
-def month_spine(start: Column, end: Column) -> DataFrame | Column:
+def month_spine(start: Column, end: Column) -> Column:
     """Array of every month from ``start`` to ``end`` inclusive (empty when start > end)."""
     return F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))).otherwise(
         F.array().cast("array<date>"))
