@@ -115,11 +115,12 @@ def list_sizes_long(list_sizes: DataFrame) -> DataFrame:
                                      F.col(f"{g}_{b}").alias("patients"))
                             for b in BANDS for g in GENDERS])).alias("s"))
     months = stacked.select(
-        "practice", "period", "s.band", "s.gender", "s.patients",
+        "practice", "_end", "s.band", "s.gender", "s.patients",
         F.explode(F.sequence(F.add_months("_end", -2), F.col("_end"), F.expr("interval 1 month"))).alias("month"))
-    # A month claimed by two periods takes the later period's value.
+    # A month claimed by two periods takes the later period's value (ordered by the
+    # quarter's end date, a fixed-width key, so the aggregate stays hash-based).
     return months.groupBy("practice", "month", "band", "gender").agg(
-        F.max_by("patients", "period").alias("patients")) \
+        F.max_by("patients", "_end").alias("patients")) \
         .select("practice", "month", "band", "gender", F.col("patients").cast("bigint").alias("patients"))
 
 
