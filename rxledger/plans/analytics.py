@@ -172,14 +172,17 @@ def practice_prescribing_clusters(spark: SparkSession, tables_dir: str, k: int =
     """Group practices with similar prescribing mixes: k-means over their chapter cost shares.
 
     The feature table has one row per practice; k-means runs distributed in
-    Spark ML.  Returns practice, cluster and the practice's distance to its centre.
+    Spark ML.  Returns practice, cluster, the practice's distance to its centre
+    and its chapter shares.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     fact = _fact(spark, tables_dir).select("practice", "bnf_code", "actual_cost")
     chapters = [r.c for r in read_table(spark, tables_dir, "bnf_codes").select(
-        F.col("chapter_code").alias("c")).distinct().orderBy("c").limit(MAX_CHAPTERS).collect()]
+        F.col("chapter_code").alias("c")).distinct().orderBy("c").limit(MAX_CHAPTERS + 1).collect()]
+    if len(chapters) > MAX_CHAPTERS:
+        raise ValueError(f"more than {MAX_CHAPTERS} drug chapters; clustering expects the BNF chapter list")
     shares = chapter_shares(fact, chapters)
     cols = [f"share_{c}" for c in chapters]
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(shares)
@@ -190,7 +193,8 @@ def practice_prescribing_clusters(spark: SparkSession, tables_dir: str, k: int =
     shares_arr = F.array(*[F.col(c) for c in cols])
     dist = F.sqrt(F.aggregate(F.arrays_zip(shares_arr.alias("x"), F.element_at(centre_col, F.col("cluster") + 1).alias("y")),
                               F.lit(0.0), lambda acc, z: acc + (z["x"] - z["y"]) * (z["x"] - z["y"])))
-    return assigned.select("practice", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    return assigned.select("practice", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"),
+                           *cols)
 
 
 def spend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3, history: int = 24) -> DataFrame:
