@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions.money import money_sum
-from rxledger.operators.fact import fact_lines
+from rxledger.operators.fact import valid_lines
 from rxledger.plans.ingest import Warehouse, load_prescribing_lines
 from rxledger.sources.schemas import FACT, PRESCRIBING_LINE
 from rxledger.sources.sinks import replace_partitions, table_exists
@@ -67,7 +67,8 @@ def process_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     """One micro-batch: load its lines, then refresh the totals of the months it touched."""
     spark = batch.sparkSession
     load_prescribing_lines(spark, batch, warehouse)
-    touched = fact_lines(batch).select("month").distinct()
+    # Distinct months need no line de-duplication: copies share their month.
+    touched = valid_lines(batch).select("month").distinct()
     refresh_totals(spark, warehouse, touched)
 
 
