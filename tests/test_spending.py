@@ -88,5 +88,10 @@ def test_series_over_written_fact_table_prunes_and_pushes(spark, small_dir, scra
     sel = sp.Selection(codes=["0201"])
     over_table = sp.series_over_fact(spark, wh.fact, sel)
     assert over_table.collect() == sp.bnf_section_by_all(spark, small_dir).collect()
-    plan = over_table._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        over_table.explain()
+    plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(month" in plan and "StringStartsWith(bnf_code,0201)" in plan
