@@ -97,3 +97,13 @@ def test_month_row_count_without_fact_table(spark, small_dir, scratch):
     wh = ig.Warehouse(os.path.join(scratch, "nothing-here"))
     rows = ig.month_row_count_in_warehouse(spark, small_dir, wh).collect()
     assert rows and all(r.n_lines == 0 for r in rows)
+
+
+def test_load_removes_its_staging_folders(spark, small_dir, scratch):
+    from rxledger.session import shared_root
+    rx = read_table(spark, small_dir, "rx_lines")
+    one = rx.select("file_path").distinct().orderBy("file_path").first().file_path
+    ig.load_prescribing_lines(spark, rx.filter(F.col("file_path") == one), ig.Warehouse(scratch + "/wh-clean"))
+    root = shared_root(spark).replace("file:", "")
+    left = [d for d in os.listdir(root) if d.startswith(("staging-batch", "staging-months", "staging-quarantine"))]
+    assert left == []
