@@ -51,6 +51,16 @@ def test_one_import_marks_its_folder_done_unless_always_imported(spark):
                    ("patient_list_size", "patient_list_size/2016_01/patient_list_size_new.csv")}
 
 
+def test_per_file_keys_leave_siblings_pending(spark):
+    log = _log(spark, [
+        ("prescribing/2016_01/T201511PDPI BNFT.CSV", "landed", "prescribing"),
+        ("prescribing/2016_01/T201511PDPI BNFT (1).CSV", "landed", "prescribing"),
+        ("prescribing/2016_01/T201511PDPI BNFT.CSV", "imported", "prescribing"),
+    ])
+    got = {r.path for r in inc.pending(log, inc.rules_frame(spark), per_file=True).collect()}
+    assert got == {"prescribing/2016_01/T201511PDPI BNFT (1).CSV"}
+
+
 def test_blank_import_record_is_an_error(spark):
     log = _log(spark, [("bnf_codes/2016_01/bnf_codes.csv", "imported", "bnf_codes"),
                        ("", "imported", "bnf_codes")])
