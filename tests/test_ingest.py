@@ -107,3 +107,24 @@ def test_load_removes_its_staging_folders(spark, small_dir, scratch):
     root = shared_root(spark).replace("file:", "")
     left = [d for d in os.listdir(root) if d.startswith(("staging-batch", "staging-months", "staging-quarantine"))]
     assert left == []
+
+
+def test_line_numbers_survive_split_files(spark, scratch):
+    # A made-up 20,000-line file, read in 64 KB splits so many tasks share one file.
+    path = os.path.join(scratch, "big", "T201801PDPI BNFT.CSV")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as fh:
+        fh.write("sha,pct,practice,bnf_code,bnf_name,items,net_cost,actual_cost,quantity,period,dummy\n")
+        for i in range(2, 20_002):
+            fh.write(f"W01,9AA,Z{i % 97:05d},0101010A0AAAAAA,name {i},{i},1.00,0.90,{i * 3},201801,\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        scanned = scan_prescribing_csv(spark, path)
+        assert scanned.rdd.getNumPartitions() > 4
+        rows = scanned.select("line_no", "items", "quantity").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 20_000
+    assert all(r.items == r.line_no and r.quantity == 3 * r.line_no for r in rows)
+    assert sorted(r.line_no for r in rows) == list(range(2, 20_002))
