@@ -66,3 +66,15 @@ def test_path_parts(spark):
 def test_months_since_is_inclusive(spark):
     df = spark.createDataFrame([(dt.date(2013, 4, 1), dt.date(2018, 3, 15))], "s date, e date")
     assert df.select(months_since(F.col("s"), F.col("e")).alias("n")).first().n == 60
+
+
+CODES = st.text(alphabet="0123A", min_size=0, max_size=6)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(CODES, min_size=1, max_size=30), st.lists(CODES, min_size=0, max_size=6))
+def test_prefix_match_counts_each_code_once(spark, codes, prefixes):
+    from rxledger.functions.codes import starts_with_any
+    df = spark.createDataFrame([(c,) for c in codes], "c string")
+    got = [r.m for r in df.select(starts_with_any("c", prefixes).alias("m")).collect()]
+    assert got == [any(c.startswith(p) for p in prefixes) for c in codes]
