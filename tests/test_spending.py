@@ -95,3 +95,20 @@ def test_series_over_written_fact_table_prunes_and_pushes(spark, small_dir, scra
         over_table.explain()
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(month" in plan and "StringStartsWith(bnf_code,0201)" in plan
+
+
+@pytest.mark.parametrize("sel,org", [
+    (sp.Selection(codes=["02"]), None),
+    (sp.Selection(codes=["0501010A0AAAAAA"], exact=True, org_level="ccg", orgs=["9KQ", "9XA"]), "pct"),
+    (sp.Selection(codes=["04", "0401", "1"]), "practice"),
+    (sp.Selection(generic_only=True), "pct"),
+    (sp.Selection(codes=["ZZ"]), None),
+])
+def test_one_pass_series_equals_two_pass(spark, odd_dir, sel, org):
+    from rxledger.operators.fact import fact_lines, latest_month, valid_lines
+    from rxledger.operators.spending import in_window, monthly_series, trailing_series
+    from rxledger.sources.tables import read_table
+    rx = read_table(spark, odd_dir, "rx_lines")
+    one = trailing_series(valid_lines(rx), sel.predicate(), org).collect()
+    two = monthly_series(fact_lines(rx, where=sel.predicate() & in_window(latest_month(rx))), org).collect()
+    assert one == two
