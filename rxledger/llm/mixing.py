@@ -55,9 +55,13 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float = MAX_EP
     return sources.withColumn("target", F.least(limit, F.col("weight") * F.lit(level)) if weight else limit)
 
 
-def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Left join on ``source`` in which null equals null."""
-    return left.join(right.withColumnRenamed("source", "same"), F.col("source").eqNullSafe(F.col("same")), "left").drop("same")
+def _with_source(left: DataFrame, right: DataFrame, *others: str) -> DataFrame:
+    """Left join on ``source``, in which null equals null, and on ``others``."""
+    keys = ["source", *others]
+    for key in keys:
+        right = right.withColumnRenamed(key, f"same_{key}")
+    return left.join(right, [F.col(key).eqNullSafe(F.col(f"same_{key}")) for key in keys], "left").drop(
+        *[f"same_{key}" for key in keys])
 
 
 def mix(sized: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: float = MAX_EPOCHS,
@@ -89,14 +93,15 @@ def mix(sized: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: f
     chosen = _with_source(slots, planned.select("source", "rest")).groupBy("source").agg(
         F.coalesce(F.max(F.when(fits, F.col("slot"))), F.lit(-1)).alias("last_slot"),
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.lit(0))).alias("missing"))
-    planned = _with_source(planned, chosen).checkpoint()
+    # From here on sources are joined slot by slot, which spreads the documents of a large one.
+    planned = _with_source(slots.select("source", "slot"), _with_source(planned, chosen)).checkpoint()
 
     off = F.abs(F.col("size") - F.col("missing"))
-    nearest = _with_source(sized, planned.select("source", "last_slot", "missing")).filter(
+    nearest = _with_source(sized, planned, "slot").filter(
         (F.col("slot") > F.col("last_slot")) & (off < F.col("missing"))).groupBy("source").agg(
-        F.min(F.struct(off.alias("off"), "doc_id"))["doc_id"].alias("extra"))
+        F.min(F.struct(off.alias("off"), "doc_id", "slot")).alias("n")).select("source", "n.slot", F.col("n.doc_id").alias("extra"))
     once_more = (F.col("slot") <= F.col("last_slot")) | F.coalesce(F.col("doc_id") == F.col("extra"), F.lit(False))
-    return _with_source(sized, _with_source(planned, nearest)).select(
+    return _with_source(sized, _with_source(planned, nearest, "slot"), "slot").select(
         "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("target") > 0, F.col("whole") + once_more.cast("long")).otherwise(0).cast("long").alias("copies"))
 

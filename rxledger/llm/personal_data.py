@@ -145,7 +145,11 @@ class Potentials:
 
 
 def learn_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
-    """Potentials from all texts; each unseen feature or pair says nothing about the label."""
+    """Potentials from all texts.
+
+    A token of a shape never seen counts as no personal data; other unseen features
+    and pairs say nothing about the label.
+    """
     counted = (docs.select(F.col(text_col).alias("text")).dropna()
                .mapInPandas(_batch_counts, "factor int, key int, label int, n long")
                .groupBy("factor", "key", "label").agg(F.sum("n")).collect())
@@ -154,7 +158,8 @@ def learn_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
         (features[factor] if factor < len(_SORTS) else links[factor - len(_SORTS)])[key, label] += n
     prior = features[0].sum(axis=0) + 1
     prior /= prior.sum()
-    features += prior
+    features[0] += np.where(np.arange(_LABELS) == 0, 1.0, 0.01)
+    features[1:] += prior
     features = np.log(features / features.sum(axis=2, keepdims=True)) - np.log(prior)
     features[0] += np.log(prior)
     links += np.outer(prior, prior)

@@ -24,8 +24,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Rows on which rules are timed; only their order depends on it.
+#: Rows, about, on which rules are timed; only their order depends on it.
 SAMPLE_ROWS = 2000
+SAMPLE_SEED = 42
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rul
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rules = {name: F.coalesce(rule, F.lit(False)) for name, rule in (rules or default_rules()).items()}
-    sample = measures(docs.limit(sample_rows), id_col, text_col).checkpoint()
+    part = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = measures(docs.sample(part, seed=SAMPLE_SEED), id_col, text_col).checkpoint()
     verdict = reduce(lambda passed, name: F.when(passed, rules[name]).otherwise(False),
                      cascade_order(sample, rules), ~base_failed())
     return measures(docs, id_col, text_col).withColumn("base_failed", base_failed()).withColumn(

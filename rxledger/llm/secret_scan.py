@@ -34,8 +34,8 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _MIXED = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])")
 MIN_VALUE = 6
 
-#: Natural logarithm by which a character of a token must on average be likelier under the random model.
-MIN_RATIO = 1.0
+#: Log-likelihood ratio from which a token counts as random: about one token in 20,000 is expected to be a secret.
+MIN_RATIO = 10.0
 
 #: Characters of tokens; all others count as 0.
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
@@ -91,7 +91,7 @@ def find(text: str | None, ratios: np.ndarray, min_ratio: float = MIN_RATIO) ->
     known = [span for span, _ in pattern_spans(text)]
     flat = ratios.ravel()
     added = [span for m in _TOKEN.finditer(text)
-             if _MIXED.match(m[0]) and flat[_pairs(m[0])].mean() >= min_ratio
+             if _MIXED.match(m[0]) and flat[_pairs(m[0])].sum() >= min_ratio
              and outside(span := ("random", m.start(), m.end()), known)]
     return sorted(known + added, key=lambda s: s[1])
 
