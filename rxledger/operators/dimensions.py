@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.codes import clean_code, clean_postcode
+from rxledger.functions.html import strip_ws
 
 PRACTICE_COLUMNS = ("name", "address1", "address2", "town", "postcode", "ccg", "setting", "status",
                     "open_date", "close_date")
@@ -161,8 +162,8 @@ def decode_codes(fact: DataFrame, bnf: DataFrame) -> DataFrame:
 
 def current_chemical_names(chem_names: DataFrame) -> DataFrame:
     """The name of each chemical in its latest file (smallest name when that file holds several)."""
-    rows = chem_names.select(F.trim("chemical_code").alias("chemical_code"), F.trim("name").alias("name"),
-                             "period")
+    rows = chem_names.select(strip_ws(F.col("chemical_code")).alias("chemical_code"),
+                             strip_ws(F.col("name")).alias("name"), "period")
     per_period = rows.groupBy("chemical_code", "period").agg(F.min("name").alias("name"))
     return per_period.groupBy("chemical_code").agg(
         F.max_by(F.struct("name", "period"), "period").alias("c")).select("chemical_code", "c.name", "c.period")

@@ -85,9 +85,9 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
     of *all* lines, so every line is needed, but only the kept lines need
     de-duplicating: lines the predicate rejects lose their identity and collapse
     to one row per month in the map-side partial aggregate, while kept lines are
-    grouped on ``(file_path, line_no)``.  The latest month is then read off the
-    per-month result (one row per month), so the table is scanned once instead
-    of once for the latest month and once for the series.
+    grouped on ``(file_path, line_no)``.  Without organisations, the latest month
+    is read off the result, one row per month, and the table is scanned once.  With
+    them it takes a second scan, of the columns that decide a line's month.
     """
     keep = F.coalesce(predicate, F.lit(False))
     keyed = valid.select(
@@ -103,12 +103,12 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
         F.max("_keep").alias("_kept"),
         F.sum("items").cast("bigint").alias("items"), money_sum("actual_cost").alias("actual_cost"),
         F.sum("quantity").cast("bigint").alias("quantity"))
-    # The latest month comes from one row per calendar month (a list bounded by the
-    # calendar, broadcast back on ``month``), never from the per-organisation rows.
-    calendar = per.groupBy("month").agg(F.lit(1).alias("_one")).withColumn(
-        "_last", F.max("month").over(Window.partitionBy("_one"))).select("month", "_last")
-    series = per.join(F.broadcast(calendar), "month").filter(
-        F.col("_kept") & (F.col("month") > F.add_months(F.col("_last"), -months)))
+    if org_column is None:
+        # One row per month and kept flag: the window is as long as the calendar.
+        dated = per.withColumn("_last", F.max("month").over(Window.partitionBy(F.lit(1))))
+    else:
+        dated = per.withColumn("_last", valid.agg(F.max("month")).scalar())
+    series = dated.filter(F.col("_kept") & (F.col("month") > F.add_months(F.col("_last"), -months)))
     cols = ([F.col("_org").alias("org")] if org_column else []) + [
         "month", "items", format_money("actual_cost").alias("actual_cost"), "quantity"]
     return series.select(*cols).orderBy(*(["org"] if org_column else []), "month")

@@ -164,10 +164,6 @@ def chapter_shares(fact: DataFrame, chapters: list[str]) -> DataFrame:
                                      for c in chapters])
 
 
-#: Upper bound on distinct chapter codes (two characters) read into the pivot.
-MAX_CHAPTERS = 200
-
-
 def practice_prescribing_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Group practices with similar prescribing mixes: k-means over their chapter cost shares.
 
@@ -179,10 +175,8 @@ def practice_prescribing_clusters(spark: SparkSession, tables_dir: str, k: int =
     from pyspark.ml.feature import VectorAssembler
 
     fact = _fact(spark, tables_dir).select("practice", "bnf_code", "actual_cost")
-    chapters = [r.c for r in read_table(spark, tables_dir, "bnf_codes").select(
-        F.col("chapter_code").alias("c")).distinct().orderBy("c").limit(MAX_CHAPTERS + 1).collect()]
-    if len(chapters) > MAX_CHAPTERS:
-        raise ValueError(f"more than {MAX_CHAPTERS} drug chapters; clustering expects the BNF chapter list")
+    # Chapters are the two-character prefixes that lines carry, so no cost is left out.
+    chapters = sorted(r.c for r in fact.select(code_level("bnf_code", "chapter").alias("c")).distinct().collect())
     shares = chapter_shares(fact, chapters)
     cols = [f"share_{c}" for c in chapters]
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(shares)
@@ -197,16 +191,16 @@ def practice_prescribing_clusters(spark: SparkSession, tables_dir: str, k: int =
                            *cols)
 
 
-def spend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3, history: int = 24) -> DataFrame:
-    """Next months' cost per group from a least-squares trend over its recent monthly history.
+def spend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+    """Next months' cost per group from a least-squares trend over its monthly history.
 
-    Per group: sums of t, y, t*y and t*t over the last ``history`` months give the
+    Per group: sums of t, y, t*y and t*t over all its months give the
     slope and intercept in one aggregation; each of the ``horizon`` next months
     is the trend's value there.  Groups with one month of history get a flat line.
     """
     rx = read_table(spark, tables_dir, "rx_lines")
     last = latest_month(rx)
-    monthly = fact_lines(rx, where=F.col("month") > F.add_months(last, -history)).groupBy("pct", "month").agg(
+    monthly = fact_lines(rx).groupBy("pct", "month").agg(
         F.sum("actual_cost").cast("double").alias("y"))
     t = F.months_between("month", last).cast("double")
     fit = monthly.withColumn("t", t).groupBy("pct").agg(

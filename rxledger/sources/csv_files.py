@@ -67,10 +67,6 @@ def validate_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
              .filter(F.size("violations") > 0)
 
 
-class RequiredColumnError(ValueError):
-    """A load found rows missing required columns; the old table stays."""
-
-
 def scan_bnf_csv(spark: SparkSession, path: str) -> DataFrame:
     """The drug dictionary file: fourteen strings by position, one header row."""
     return spark.read.schema(all_strings(BNF_COLUMNS)).option("header", True).csv(path)

@@ -5,8 +5,8 @@ layout, one landed prescribing file's lines kept together in one data file) and
 hands every micro-batch to ``foreachBatch``:
 
 1. the batch goes through the same load as the batch job
-   (``plans.ingest.load_prescribing_lines``): files already in the import log
-   are skipped, the months the batch touches are rebuilt from what the fact
+   (``plans.ingest.load_prescribing_lines``): further
+   lines of a known file are added to it, the months the batch touches are rebuilt from what the fact
    table held plus the new lines, invalid lines are appended to the quarantine
    (never twice), and each file gets one import record;
 2. the served group totals of exactly those months are recomputed from the fact
@@ -66,7 +66,7 @@ def refresh_totals(spark: SparkSession, warehouse: Warehouse, months: DataFrame)
 def process_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     """One micro-batch: load its lines, then refresh the totals of the months it touched."""
     spark = batch.sparkSession
-    load_prescribing_lines(spark, batch, warehouse)
+    load_prescribing_lines(spark, batch, warehouse, merge=True)
     # Distinct months need no line de-duplication: copies share their month.
     touched = valid_lines(batch).select("month").distinct()
     refresh_totals(spark, warehouse, touched)
