@@ -93,3 +93,32 @@ def prescribing_members(lines: DataFrame) -> DataFrame:
         F.col("r.actual_cost").try_cast("decimal(18,2)").alias("actual_cost"),
         F.col("r.quantity").try_cast("bigint").alias("quantity"),
         F.col("r.period").alias("period"), F.col("r.dummy").alias("dummy"))
+
+
+def _count_rows(batches: Iterator[pd.DataFrame], expected: int) -> Iterator[pd.DataFrame]:
+    import csv
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                names = [n for n in zf.namelist() if not n.endswith("/")]
+                for name in names:
+                    rows = None
+                    if len(names) == expected:
+                        with zf.open(name) as member:
+                            text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
+                            rows = max(sum(1 for row in csv.reader(text) if row) - 1, 0)
+                    yield pd.DataFrame({"archive": [path.rpartition("/")[2]], "member": [name],
+                                        "accepted": [len(names) == expected], "data_rows": pd.array([rows], "Int64")})
+
+
+def unpacked_members(spark: SparkSession, archives: str, expected: int = MEMBERS_PER_ARCHIVE) -> DataFrame:
+    """Every member of the zips under ``archives`` with its data rows: (archive, member, accepted, data_rows).
+
+    Rows are CSV records after the header, so line breaks inside values don't count.
+    An archive without exactly ``expected`` members is rejected and not unpacked:
+    its members have null ``data_rows``.
+    """
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
+           .option("recursiveFileLookup", "true").load(archives).select("path", "content"))
+    return raw.mapInPandas(lambda batches: _count_rows(batches, expected),
+                           "archive string, member string, accepted boolean, data_rows long")
