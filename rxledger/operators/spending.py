@@ -9,13 +9,15 @@ grouping keys and a final aggregate; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.codes import code_level, is_generic, starts_with_any
+from rxledger.functions.codes import LEVEL_WIDTHS, code_level, is_generic, starts_with_any
 from rxledger.functions.money import MONEY, format_money, money_sum
 
 #: Months in a spending query's trailing window.
@@ -53,6 +55,14 @@ class Selection:
             cond = cond & is_generic("bnf_code")
         return cond
 
+    def drug_level(self) -> str:
+        """The coarsest summary level whose codes are long enough to be matched."""
+        if self.exact or self.generic_only:
+            return "presentation"
+        longest = max(map(len, self.codes)) if self.codes else 0
+        return next((level for level in ("all", "section", "chemical")
+                     if longest <= LEVEL_WIDTHS.get(level, 0)), "presentation")
+
 
 def in_window(last_month: Column, months: int = WINDOW_MONTHS) -> Column:
     """Months strictly after ``last_month`` minus ``months``; there is no upper bound."""
@@ -114,6 +124,51 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
     return series.select(*cols).orderBy(*(["org"] if org_column else []), "month")
 
 
+def _named_series(rows: DataFrame, last_month: str | None, months: int) -> DataFrame:
+    """Sum rows by each series that their ``series`` array names, and keep the window.
+
+    Rows of no series count toward the latest month only.  The sums are one row per
+    series and month, so the window function sees the calendar, never lines.
+    """
+    per = spending_totals(rows.withColumn("series", F.explode_outer("series")), ("series", "month"))
+    last = F.max("month").over(Window.partitionBy(F.lit(1))) if last_month is None else F.to_date(F.lit(last_month))
+    return per.withColumn("_last", last).filter(F.col("series").isNotNull() & in_window(F.col("_last"), months)).select(
+        "series", "month", "items", format_money("actual_cost").alias("actual_cost"), "quantity")
+
+
+def _names(predicates: Mapping[str, Column]) -> Column:
+    return F.array_compact(F.array(*[F.when(p, F.lit(name)) for name, p in predicates.items()]))
+
+
+def selected_series(valid: DataFrame, selections: Mapping[str, Selection], last_month: str | None = None,
+                    months: int = WINDOW_MONTHS) -> DataFrame:
+    """The monthly series of several selections, by name, in one pass over valid lines with repeats.
+
+    As in ``trailing_series``, lines that no selection keeps collapse to one row a month
+    before the shuffle; a kept line is shuffled once, with the names of all its series.
+    """
+    named = valid.withColumn("series", _names({name: s.predicate() for name, s in selections.items()}))
+    kept = F.size("series") > 0
+    values = ("items", "actual_cost", "quantity")
+    keyed = named.select("month", "series", *[F.when(kept, F.col(c)).alias(c) for c in ("file_path", "line_no", *values)])
+    lines = keyed.groupBy("month", "series", "file_path", "line_no").agg(*[F.first(c).alias(c) for c in values])
+    return _named_series(lines, last_month, months)
+
+
+def series_from_summaries(summaries: DataFrame, selections: Mapping[str, Selection], last_month: str | None = None,
+                          months: int = WINDOW_MONTHS) -> DataFrame:
+    """``selected_series`` answered from the pre-aggregated summaries, without reading lines."""
+    def holds(s: Selection) -> Column:
+        level = (F.col("org_level") == s.org_level) & (F.col("drug_level") == s.drug_level())
+        return level & s.predicate()
+
+    rows = summaries.withColumns({"bnf_code": F.col("drug"), "practice": F.col("org"), "pct": F.col("org")})
+    predicates = {name: holds(s) for name, s in selections.items()}
+    every_month = (F.col("org_level") == "all") & (F.col("drug_level") == "all")
+    needed = rows.filter(reduce(or_, predicates.values(), every_month))
+    return _named_series(needed.withColumn("series", _names(predicates)), last_month, months)
+
+
 def month_spine(start: Column, end: Column) -> Column:
     """Array of every month from ``start`` to ``end`` inclusive (empty when start > end)."""
     return F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))).otherwise(
@@ -130,8 +185,8 @@ def spending_summaries(fact: DataFrame) -> DataFrame:
 
     Lines are first summed to the finest grain (month, practice, pct, code), one
     shuffle with map-side partial aggregation; the twelve summaries are then
-    ``GROUPING SETS`` over that much smaller table, so the expansion by twelve
-    never touches the lines themselves.
+    ``GROUPING SETS`` over those sums, whose coarse levels collapse before they are
+    shuffled.
     """
     finest = spending_totals(fact, ("month", "practice", "pct", "bnf_code"))
     base = finest.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.codes import starts_with_any
@@ -19,6 +19,7 @@ from rxledger.operators import measures as ms
 from rxledger.operators.fact import fact_lines, latest_month
 from rxledger.plans.dimensions import WEIGHTED_LIST_SIZE_CTE, weighted_list_size
 from rxledger.plans.reference import LAST_MONTH_CTE, with_fact
+from rxledger.plans.spending import CHECKED_SERIES, checked_series
 from rxledger.sources.sinks import replace_partitions, write_csv_with_header, write_json_lines
 from rxledger.sources.tables import read_table
 
@@ -102,9 +103,13 @@ def measure_by_ccg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each defined measure's last month against the latest fact month."""
+    return freshness(spark, calculate_measures(spark, tables_dir), latest_month(read_table(spark, tables_dir, "rx_lines")))
+
+
+def freshness(spark: SparkSession, values: DataFrame, expected: Column) -> DataFrame:
+    """Whether the values of each defined measure reach the expected month."""
     defs = ms.definitions_frame(spark).select(F.col("id").alias("measure"))
-    last = calculate_measures(spark, tables_dir).groupBy("measure").agg(F.max("month").alias("last_month"))
-    expected = latest_month(read_table(spark, tables_dir, "rx_lines"))
+    last = values.groupBy("measure").agg(F.max("month").alias("last_month"))
     return defs.join(last, "measure", "left").select(
         "measure", "last_month", expected.alias("expected"),
         F.coalesce(F.col("last_month") == expected, F.lit(False)).alias("ok"))
@@ -202,10 +207,12 @@ def export_measure_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_results(spark: SparkSession, tables_dir: str, dest: str) -> None:
     """Write measures as JSON (one object per measure and practice) and each spending series as CSV."""
-    from rxledger.plans.spending import CHECKED_SERIES
     write_json_lines(export_measure_series(spark, tables_dir), f"{dest}/measures")
-    for name, fn in CHECKED_SERIES.items():
-        write_csv_with_header(fn(spark, tables_dir).coalesce(1), f"{dest}/spending/{name}")
+    series = checked_series(spark, tables_dir).cache()
+    for name in CHECKED_SERIES:
+        one = series.filter(F.col("series") == name).drop("series")
+        write_csv_with_header(one.coalesce(1).sortWithinPartitions("month"), f"{dest}/spending/{name}")
+    series.unpersist()
 
 
 # ---------------------------------------------------------------------------

@@ -17,8 +17,9 @@ from rxledger.functions.codes import starts_with_any
 from rxledger.functions.money import MONEY, money_sum
 from rxledger.operators.fact import fact_lines, latest_month, month_value, valid_lines
 from rxledger.operators.spending import (Selection, in_window, month_spine, monthly_series,
-                                         spending_summaries, spending_totals, trailing_series)
+                                         selected_series, spending_summaries, spending_totals, trailing_series)
 from rxledger.plans.reference import GENERIC_RE, LAST_MONTH_CTE, with_fact
+from rxledger.sources.sinks import read_or_empty, replace_partitions
 from rxledger.sources.tables import read_table
 
 # Default parameters of the checked series.
@@ -122,21 +123,26 @@ def bnf_section_by_one_ccg(spark, tables_dir, code=SECTION, ccg=CCG, last_month=
     return spending_series(spark, tables_dir, sel, last_month)
 
 
-#: The ten checked series with their default parameters, in report order.
+#: What each of the ten checked series selects with its default parameters, in report order.
 CHECKED_SERIES = {
-    "presentation_by_all": presentation_by_all,
-    "chemical_by_all": chemical_by_all,
-    "bnf_section_by_all": bnf_section_by_all,
-    "presentation_by_one_practice": presentation_by_one_practice,
-    "chemical_by_one_practice": chemical_by_one_practice,
-    "multiple_chemicals_by_one_practice": multiple_chemicals_by_one_practice,
-    "bnf_section_by_one_practice": bnf_section_by_one_practice,
-    "presentation_by_one_ccg": presentation_by_one_ccg,
-    "chemical_by_one_ccg": chemical_by_one_ccg,
-    "bnf_section_by_one_ccg": bnf_section_by_one_ccg,
+    "presentation_by_all": Selection([PRESENTATION], exact=True),
+    "chemical_by_all": Selection([CHEMICAL]),
+    "bnf_section_by_all": Selection([SECTION]),
+    "presentation_by_one_practice": Selection([PRESENTATION], exact=True, org_level="practice", orgs=[PRACTICE]),
+    "chemical_by_one_practice": Selection([CHEMICAL], org_level="practice", orgs=[PRACTICE]),
+    "multiple_chemicals_by_one_practice": Selection(CHEMICAL_SET, org_level="practice", orgs=[PRACTICE]),
+    "bnf_section_by_one_practice": Selection([SECTION], org_level="practice", orgs=[PRACTICE]),
+    "presentation_by_one_ccg": Selection([PRESENTATION], exact=True, org_level="ccg", orgs=[CCG]),
+    "chemical_by_one_ccg": Selection([CHEMICAL], org_level="ccg", orgs=[CCG]),
+    "bnf_section_by_one_ccg": Selection([SECTION], org_level="ccg", orgs=[CCG]),
 }
 
 
+def checked_series(spark: SparkSession, tables_dir: str, last_month: str | None = None) -> DataFrame:
+    """All ten checked series in one pass over the lines, told apart by ``series``."""
+    return selected_series(valid_lines(read_table(spark, tables_dir, "rx_lines")), CHECKED_SERIES, last_month)
+
+
 def spending_by_orgs(spark, tables_dir, level: str = "ccg", orgs: Sequence[str] | None = None,
                      codes: Sequence[str] | None = None, last_month=None):
     """One monthly series per organisation for any organisations and drug prefixes."""
@@ -201,27 +207,26 @@ def refresh_spending_summaries(spark, tables_dir):
     return spending_summaries(fact_lines(rx))
 
 
+SUMMARY_SCHEMA = ("org_level string, org string, drug_level string, drug string, items bigint, "
+                  "actual_cost decimal(18,2), quantity bigint, month date")
+
+
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The written summary tables, partitioned by month; none yet when no line was loaded."""
+    return read_or_empty(spark, path, SUMMARY_SCHEMA)
+
+
 def refresh_summary_months(fact: DataFrame, changed_months: DataFrame, path: str) -> None:
     """Rewrite the summary partitions of the months whose lines changed; other months stay."""
-    from rxledger.sources.sinks import replace_partitions
     touched = fact.join(F.broadcast(changed_months.select("month").distinct()), "month", "left_semi")
     replace_partitions(spending_summaries(touched), path, ["month"])
 
 
-def update_spending_expectations(spark, tables_dir, last_month=None):
-    """Each checked series as month-ordered arrays: the expectations later checks compare to.
-
-    The ten series are unioned (each already a small aggregate) and folded per
-    series with ``sort_array(collect_list(struct))``: a series has at most 60 rows.
-    """
-    parts = [fn(spark, tables_dir, last_month=last_month).withColumn("series", F.lit(name))
-             for name, fn in CHECKED_SERIES.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    names = spark.createDataFrame([(n,) for n in CHECKED_SERIES], "series string")
-    folded = union.groupBy("series").agg(
+def series_records(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """One record per checked series, its months and values as arrays in month order; empty series too."""
+    folded = series.groupBy("series").agg(
         F.sort_array(F.collect_list(F.struct("month", "items", "actual_cost", "quantity"))).alias("s"))
+    names = spark.createDataFrame([(n,) for n in CHECKED_SERIES], "series string")
     empty = F.array()
     return names.join(folded, "series", "left").select(
         "series",
@@ -231,6 +236,11 @@ def update_spending_expectations(spark, tables_dir, last_month=None):
         F.coalesce(F.col("s.quantity"), empty.cast("array<bigint>")).alias("quantity"))
 
 
+def update_spending_expectations(spark, tables_dir, last_month=None):
+    """Each checked series as month-ordered arrays: the expectations later checks compare to."""
+    return series_records(spark, checked_series(spark, tables_dir, last_month))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the series above, with their default parameters.
 

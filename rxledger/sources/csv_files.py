@@ -45,12 +45,15 @@ def scan_prescribing_csv(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     The header (line 1) is skipped, numbers that do not parse become null (the
     validation then rejects the line) and ``landed_at`` is the file's
     modification time.  File paths are URL-decoded from ``_metadata`` with '+'
-    protected, so names such as ``T201401PDPI+BNFT.CSV`` keep their '+'.
+    protected, so names such as ``T201401PDPI+BNFT.CSV`` keep their '+'.  Files are
+    read as text, as Spark's CSV reader would drop blank lines before they are counted.
     """
-    raw = (spark.read.schema(all_strings(PRESCRIBING_CSV_COLUMNS)).option("header", False)
-           .option("mode", "PERMISSIVE").csv(list([paths] if isinstance(paths, str) else paths)))
-    raw = raw.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-    lines = with_line_numbers(raw).filter(F.col("line_no") > 1)
+    raw = spark.read.text([paths] if isinstance(paths, str) else list(paths)).withColumn(
+        "landed_at", F.col("_metadata.file_modification_time"))
+    data = with_line_numbers(raw).filter((F.col("line_no") > 1) & (F.trim("value") != ""))
+    columns = ", ".join(f"{c} string" for c in PRESCRIBING_CSV_COLUMNS)
+    lines = data.withColumn("row", F.from_csv("value", columns)) \
+                .select("file_path", "line_no", "landed_at", "row.*")
     path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
     return lines.select(
         path.alias("file_path"), "line_no", "sha", "pct", "practice", "bnf_code", "bnf_name",

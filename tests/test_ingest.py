@@ -128,3 +128,20 @@ def test_line_numbers_survive_split_files(spark, scratch):
     assert len(rows) == 20_000
     assert all(r.items == r.line_no and r.quantity == 3 * r.line_no for r in rows)
     assert sorted(r.line_no for r in rows) == list(range(2, 20_002))
+
+
+def test_blank_lines_count_in_line_numbers(spark, scratch):
+    """Made-up file whose third line is blank."""
+    row = "Q30,5D7,A86001,0401010Z0AAAAAA,{},1,1.20,1.11,7,201401, "
+    with open(scratch + "/T201401PDPI+BNFT.CSV", "w") as f:
+        f.write("\n".join(["SHA,PCT,...", row.format("Zopiclone"), "", row.format('"Tab, 7.5mg"')]) + "\n\n")
+    got = scan_prescribing_csv(spark, scratch + "/T201401PDPI+BNFT.CSV").orderBy("line_no").collect()
+    assert [(r.line_no, r.bnf_name, r.quantity) for r in got] == [(2, "Zopiclone", 7), (4, "Tab, 7.5mg", 7)]
+
+
+def test_sample_grows_with_its_size(spark, mid_dir):
+    def keys(n):
+        return {(r.file_path, r.line_no) for r in ig.sample_lines(spark, mid_dir, n).collect()}
+    none, one, some, every = keys(0), keys(1), keys(50), keys(100_000)
+    assert (len(none), len(one), len(some)) == (0, 1, 50) and one < some < every
+    assert len(every) == ig.import_prescribing_month(spark, mid_dir).count()

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from rxledger.operators.fact import valid_lines
+from rxledger.operators.spending import selected_series, series_from_summaries
 from rxledger.plans import spending as sp
+from rxledger.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -70,26 +77,47 @@ def test_summaries_roll_up(spark, mid_dir):
     assert ccg.join(nat, "month").filter("c != n").count() == 0
 
 
-def test_expectations_match_series(spark, mid_dir):
-    exp = {r.series: r for r in sp.update_spending_expectations(spark, mid_dir).collect()}
-    assert len(exp) == 10
-    rows = sp.bnf_section_by_all(spark, mid_dir).collect()
-    e = exp["bnf_section_by_all"]
-    assert e.months == [r.month for r in rows]
-    assert e.cost == [r.actual_cost for r in rows]
-    assert len(e.items) == len(e.quantity) == len(e.months)
+def test_expectations_match_every_series(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        records = {r.series: r for r in sp.update_spending_expectations(spark, folder).collect()}
+        assert set(records) == set(sp.CHECKED_SERIES)
+        for name, r in records.items():
+            rows = getattr(sp, name)(spark, folder).collect()
+            assert list(zip(r.months, r.items, r.cost, r.quantity)) == [tuple(row) for row in rows]
+
+
+def scans(df):
+    """How often the physical plan reads files."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().count("FileScan")
+
+
+def test_all_checked_series_read_the_lines_once(spark, mid_dir):
+    assert scans(sp.checked_series(spark, mid_dir)) == 1
+
+
+@pytest.mark.parametrize("selection,level", [
+    (sp.Selection(), "all"), (sp.Selection(["02"]), "section"), (sp.Selection(["0201", "02010"]), "chemical"),
+    (sp.Selection(["0401010A0A"]), "presentation"), (sp.Selection([sp.PRESENTATION], exact=True), "presentation"),
+    (sp.Selection(generic_only=True), "presentation")])
+def test_summaries_answer_like_the_lines(spark, odd_dir, selection, level):
+    assert selection.drug_level() == level
+    rx = read_table(spark, odd_dir, "rx_lines")
+    selections = {"nation": selection, "group": replace(selection, org_level="ccg", orgs=["9KQ"])}
+    lines = sorted(selected_series(valid_lines(rx), selections).collect())
+    assert lines and lines == sorted(
+        series_from_summaries(sp.refresh_spending_summaries(spark, odd_dir), selections).collect())
 
 
 def test_series_over_written_fact_table_prunes_and_pushes(spark, small_dir, scratch):
     from rxledger.plans.ingest import Warehouse, load_prescribing_lines
-    from rxledger.sources.tables import read_table
     wh = Warehouse(scratch + "/wh")
     load_prescribing_lines(spark, read_table(spark, small_dir, "rx_lines"), wh)
     sel = sp.Selection(codes=["0201"])
     over_table = sp.series_over_fact(spark, wh.fact, sel)
     assert over_table.collect() == sp.bnf_section_by_all(spark, small_dir).collect()
-    import contextlib
-    import io
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         over_table.explain()
@@ -105,9 +133,8 @@ def test_series_over_written_fact_table_prunes_and_pushes(spark, small_dir, scra
     (sp.Selection(codes=["ZZ"]), None),
 ])
 def test_one_pass_series_equals_two_pass(spark, odd_dir, sel, org):
-    from rxledger.operators.fact import fact_lines, latest_month, valid_lines
+    from rxledger.operators.fact import fact_lines, latest_month
     from rxledger.operators.spending import in_window, monthly_series, trailing_series
-    from rxledger.sources.tables import read_table
     rx = read_table(spark, odd_dir, "rx_lines")
     one = trailing_series(valid_lines(rx), sel.predicate(), org).collect()
     two = monthly_series(fact_lines(rx, where=sel.predicate() & in_window(latest_month(rx))), org).collect()
