@@ -54,22 +54,20 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a text, packed into integers, and how often each occurs."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     text = text or ""
+    # A text counts as standing between spaces.  Each block starts with the last two
+    # characters of the one before, so that n-grams across the border are counted, and once.
+    held = np.array([_SPACE])
     for at in range(0, len(text), _BLOCK):
-        # Blocks overlap by an n-gram less one character; only the first block counts what lies there.
-        points = np.frombuffer(text[max(0, at - _LONGEST + 1):at + _BLOCK].encode("utf-32-le", "surrogatepass"), np.uint32)
-        chars = _letters()[points]
+        block = text[at:at + _BLOCK] + (" " if at + _BLOCK >= len(text) else "")
+        points = np.frombuffer(block.encode("utf-32-le", "surrogatepass"), np.uint32)
+        chars = np.concatenate((held, _letters()[points]))
         blank = chars == _SPACE
-        if blank.all():
-            continue
-        keep = ~(blank & np.concatenate(([False], blank[:-1])))
-        chars = chars[keep]
-        if at == 0 and not blank[0]:
-            chars = np.concatenate(([_SPACE], chars))
-        if at + _BLOCK >= len(text) and chars[-1] != _SPACE:
-            chars = np.concatenate((chars, [_SPACE]))
+        chars = chars[~(blank & np.concatenate(([False], blank[:-1])))]
+        new = chars[len(held):]
         pairs = chars[:-1] << _BITS | chars[1:]
         triples = pairs[:-1] << _BITS | chars[2:]
-        found.append(np.unique(np.concatenate((chars[chars != _SPACE], pairs, triples)), return_counts=True))
+        found.append(np.unique(np.concatenate((new[new != _SPACE], pairs[len(held) - 1:], triples)), return_counts=True))
+        held = chars[1 - _LONGEST:]
     if len(found) <= 2:
         return found[-1]
     return _merged(np.concatenate([g for g, _ in found]), np.concatenate([n for _, n in found]))

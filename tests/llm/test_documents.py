@@ -39,7 +39,10 @@ def test_ngrams_of_a_long_text_equal_those_of_its_parts(monkeypatch):
     assert dict(zip(*map(np.ndarray.tolist, language.ngram_counts("ab")))) == {
         ord("a"): 1, ord("b"): 1, 32 << 21 | 97: 1, 97 << 21 | 98: 1, 98 << 21 | 32: 1,
         (32 << 21 | 97) << 21 | 98: 1, (97 << 21 | 98) << 21 | 32: 1}
-    assert whole[1].sum() > 0
+    for block in (1, 2, 3, 7, 64):
+        monkeypatch.setattr(language, "_BLOCK", block)
+        assert all(map(np.array_equal, language.ngram_counts(text), whole))
+    assert len(language.ngram_counts(" \n 1 ")[0]) == 0
 
 
 def plain_targets(sizes, weights, budget, most):
