@@ -27,16 +27,14 @@ from rxledger.sources.tables import read_table
 def compute_measures(spark: SparkSession, tables_dir: str, definitions: DataFrame | None = None,
                      practice: str | None = None) -> DataFrame:
     """Measure rows for the given definitions (defaults when None), optionally for one practice."""
-    measures = (ms.load_definitions(definitions) if definitions is not None else list(ms.DEFAULT_MEASURES))
     rx = read_table(spark, tables_dir, "rx_lines")
-    where = None if practice is None else (F.col("practice") == practice)
+    weighted = weighted_list_size(spark, tables_dir)
+    where = None
+    if practice is not None:
+        where = F.col("practice") == practice
+        weighted = weighted.filter(where)
     fact = fact_lines(rx, where=where).select("practice", "month", "bnf_code", "items")
-    weighted = None
-    if any(m.denominator_scheme for m in measures):
-        weighted = weighted_list_size(spark, tables_dir)
-        if practice is not None:
-            weighted = weighted.filter(F.col("practice") == practice)
-    return ms.measure_values(fact, measures, weighted)
+    return ms.measure_values(fact, ms.definitions_frame(spark) if definitions is None else definitions, weighted)
 
 
 def calculate_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
