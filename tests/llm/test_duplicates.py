@@ -71,8 +71,7 @@ def test_links_within_a_posting_reach_the_first():
     prints = [rng.getrandbits(64) for _ in range(12)]
     prints += [p ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for p in prints * 6]
     expected = plain_components(list(enumerate(prints)))
-    assert linked(np.array(prints, np.uint64)).tolist() == [expected[i] for i in range(len(prints))] or all(
-        expected[i] == expected[int(j)] for i, j in enumerate(linked(np.array(prints, np.uint64))))
+    assert linked(np.array(prints, np.uint64)).tolist() == [expected[i] for i in range(len(prints))]
 
 
 def test_exact_duplicates_of_odd_rows(spark):
