@@ -168,3 +168,28 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small_dir).count() == 0
     assert corpus_pipeline.run(spark, small_dir).count() == result.count()
+
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def through_stages(spark, rows, first, last):
+    """Made-up documents (id, text, language) after some of the pipeline's stages."""
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, text, lang, "made up", len(text)) for i, text, lang in rows], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[first:last]:
+        docs = stage(spark, docs, None).checkpoint()
+    return docs.collect()
+
+
+def made_up_text(seed):
+    return " ".join(hashlib.sha256(f"{seed} {i}".encode()).hexdigest()[:6] for i in range(80))
+
+
+def test_pipeline_takes_a_repeated_row_as_one_document(spark):
+    rows = [(1, made_up_text(1), "en")] * 3 + [(1, made_up_text(2), "en"), (3, made_up_text(1), "en")]
+    rows += [(i, made_up_text(i), "en") for i in range(4, 9)]
+    assert sorted((r.doc_id, r.text) for r in through_stages(spark, rows, 1, 3)) == sorted({(i, t) for i, t, _ in rows if i != 3})
+    taken = collections.Counter(r.text for r in through_stages(spark, rows, 1, 4))
+    assert taken and max(taken.values()) <= 2
