@@ -144,6 +144,22 @@ def _postings(distinct: DataFrame, block: int) -> DataFrame:
                     F.greatest("own", "other").alias("high_block"), "simhash", "node"))
 
 
+def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS, posting_block: int = POSTING_BLOCK) -> DataFrame:
+    """Group of each distinct fingerprint: (simhash, component_id), from rows (simhash, node).
+
+    ``component_id`` is the smallest node reachable over links.  Nodes are integers
+    that differ from one another; a fingerprint without one is not linked.
+    """
+    if not 0 <= max_bits <= 3:
+        raise ValueError("the position sets guarantee a shared posting for up to 3 differing bits")
+    keys = ["positions", "shared", "low_block", "high_block"]
+    links = (_postings(distinct.filter(F.col("node").isNotNull()), posting_block)
+             .repartition(*keys).sortWithinPartitions(*keys, "node")
+             .mapInPandas(_posting_links(max_bits), "node long, low long"))
+    groups = connected(links, "node", "low")
+    return distinct.join(groups, "node", "left").select("simhash", F.coalesce("group_id", "node").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS,
                     shingle_words: int = SHINGLE_WORDS, posting_block: int = POSTING_BLOCK) -> DataFrame:
     """Every document with its fingerprint and its group: (id_col, simhash, component_id).
@@ -156,18 +172,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (null when the whole group has none) and never names a group.  Other columns
     are not read, so their names can't clash.  An empty table gives an empty result.
     """
-    if not 0 <= max_bits <= 3:
-        raise ValueError("the position sets guarantee a shared posting for up to 3 differing bits")
     ensure_checkpoint_dir(docs.sparkSession)
     prints = docs.select(F.col(id_col).cast("long").alias("id"),
                          simhash(F.col(text_col), shingle_words).alias("simhash")).checkpoint()
-    distinct = prints.groupBy("simhash").agg(F.min("id").alias("node"))
-    keys = ["positions", "shared", "low_block", "high_block"]
-    links = (_postings(distinct.filter(F.col("node").isNotNull()), posting_block)
-             .repartition(*keys).sortWithinPartitions(*keys, "node")
-             .mapInPandas(_posting_links(max_bits), "node long, low long"))
-    groups = connected(links, "node", "low")
-    placed = distinct.join(groups, "node", "left").select("simhash", F.coalesce("group_id", "node").alias("component_id"))
+    placed = fingerprint_groups(prints.groupBy("simhash").agg(F.min("id").alias("node")), max_bits, posting_block)
     return prints.join(placed, "simhash").select(F.col("id").alias(id_col), "simhash", "component_id")
 
 

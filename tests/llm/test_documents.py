@@ -193,3 +193,10 @@ def test_pipeline_takes_a_repeated_row_as_one_document(spark):
     assert sorted((r.doc_id, r.text) for r in through_stages(spark, rows, 1, 3)) == sorted({(i, t) for i, t, _ in rows if i != 3})
     taken = collections.Counter(r.text for r in through_stages(spark, rows, 1, 4))
     assert taken and max(taken.values()) <= 2
+
+
+def test_pipeline_keeps_documents_without_an_id(spark):
+    same = made_up_text(3)
+    rows = [(None, made_up_text(1), "en"), (None, made_up_text(2), "en"), (None, same, "en"), (7, same, "en"), (None, same.upper(), "en")]
+    assert {(r.doc_id, r.text) for r in through_stages(spark, rows, 0, 3)} == {(None, rows[0][1]), (None, rows[1][1]), (7, same)}
+    assert None in {r.doc_id for r in through_stages(spark, rows, 0, 4)}
