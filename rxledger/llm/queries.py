@@ -72,16 +72,16 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
-    """Number and digest of each document's tokens, and the digest of the bytes they decode to."""
+    """Each document's packed tokens, their number and digest, and the digest of the bytes they decode to."""
     tokenizer = byte_bpe.Tokenizer(docs.sparkSession)
     ids = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+    return ids.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``encoded_documents`` over all documents."""
-    return encoded_documents(read_table(spark, tables_dir, "documents"))
+    """``encoded_documents`` over all documents, without the tokens themselves."""
+    return encoded_documents(read_table(spark, tables_dir, "documents")).drop("ids")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,3 +200,12 @@ def test_pipeline_keeps_documents_without_an_id(spark):
     rows = [(None, made_up_text(1), "en"), (None, made_up_text(2), "en"), (None, same, "en"), (7, same, "en"), (None, same.upper(), "en")]
     assert {(r.doc_id, r.text) for r in through_stages(spark, rows, 0, 3)} == {(None, rows[0][1]), (None, rows[1][1]), (7, same)}
     assert None in {r.doc_id for r in through_stages(spark, rows, 0, 4)}
+
+
+def test_pipeline_returns_the_tokens(spark):
+    from rxledger.llm import byte_bpe
+
+    text = made_up_text(1)
+    row, = through_stages(spark, [(1, text, "en")], 4, 5)
+    assert len(row.ids) == 4 * row.n_tokens and hashlib.sha256(row.ids).hexdigest() == row.ids_sha256
+    assert byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.vocabulary_path())).decode(row.ids).decode() == text
