@@ -142,3 +142,11 @@ def language(text: Column | str, profiles: dict[str, list[int]], size: int = PRO
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([identify(t) for t in texts], columns=["lang_pred", "score"])
     return of(text)
+
+
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter, and so a language; false for null."""
+    @F.pandas_udf("boolean")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+    return of(text)

@@ -209,3 +209,9 @@ def test_pipeline_returns_the_tokens(spark):
     row, = through_stages(spark, [(1, text, "en")], 4, 5)
     assert len(row.ids) == 4 * row.n_tokens and hashlib.sha256(row.ids).hexdigest() == row.ids_sha256
     assert byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.vocabulary_path())).decode(row.ids).decode() == text
+
+
+def test_pipeline_keeps_unlabelled_documents(spark):
+    rows = [(1, "clean words", None), (2, "12 + 3!", None), (3, "", None), (4, "7 é", None)]
+    assert {r.doc_id for r in through_stages(spark, rows, 0, 1)} == {1, 4}
+    assert {r.doc_id for r in through_stages(spark, [*rows, (5, "more words", "en")], 0, 1)} == {1, 4, 5}
