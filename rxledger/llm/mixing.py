@@ -6,11 +6,13 @@ is dealt to the others in proportion to their weights, until no source is above
 its limit.  Each round is one aggregate over the table of sources.
 
 A source then takes all its documents as often as its whole number of epochs and
-a seeded selection of them once more.  Documents fall into fine slots by a seeded
-hash; the selection takes slots from the lowest up while they fit, then the one
-document whose size comes nearest to what is missing.  Slots are summed before
-they are shuffled, so a source that holds a third of the documents is spread over
-all tasks.
+a seeded selection of them once more.  Small documents fall into fine slots by a
+seeded hash, and one larger than a mean slot has a slot of its own, so that a source
+has a bounded number of slots.  The selection decides them from the largest down:
+by chance, unless only one choice lets the slots that follow fill what is missing.
+Of several such selections the nearest to the target counts.  Slots are summed
+before they are shuffled, so a source that holds a third of the documents is spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from rxledger.session import ensure_checkpoint_dir
 MAX_EPOCHS = 2.0
 SEED = 42
 
-#: Parts into which the documents of a source are dealt; a selection misses its target by one part at most.
+#: Parts into which the small documents of a source are dealt.
 SLOTS = 4096
 
+#: Selections that are tried for each source.
+TRIES = 8
+
 #: Words as runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,6 +69,24 @@ def _with_source(left: DataFrame, right: DataFrame, *others: str) -> DataFrame:
         *[f"same_{key}" for key in keys])
 
 
+def _selection(slots: Column, rest: Column, size: Column, attempt: Column) -> Column:
+    """One selection from slots in falling order of size: struct(off, taken), a digit 1 or 0 for each slot in ``taken``.
+
+    The state holds what is missing and what the slots ahead can give.
+    """
+    def decide(state: Column, slot: Column) -> Column:
+        missing, after = state["missing"], state["ahead"] - slot["size"]
+        off_with = F.greatest(slot["size"] - missing, missing - slot["size"] - after, F.lit(0.0))
+        off_without = F.greatest(missing - after, -missing, F.lit(0.0))
+        chance = F.pmod(F.xxhash64(slot["slot"], attempt), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        take = (off_with < off_without) | ((off_with == off_without) & (chance * state["ahead"] < missing))
+        return F.struct(F.when(take, missing - slot["size"]).otherwise(missing).alias("missing"), after.alias("ahead"),
+                        F.concat(state["taken"], F.when(take, F.lit("1")).otherwise(F.lit("0"))).alias("taken"))
+
+    start = F.struct(rest.cast("double").alias("missing"), size.cast("double").alias("ahead"), F.lit("").alias("taken"))
+    return F.aggregate(slots, start, decide, lambda end: F.struct(F.abs(end["missing"]).alias("off"), end["taken"].alias("taken")))
+
+
 def mix(sized: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: float = MAX_EPOCHS,
         seed: int = SEED) -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, source_size, target, copies).
@@ -77,33 +100,29 @@ def mix(sized: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: f
     An empty table gives an empty result.
     """
     ensure_checkpoint_dir(sized.sparkSession)
-    slot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLOTS)).cast("int")
     sized = sized.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-                         slot.alias("slot")).checkpoint()
+                         F.xxhash64("doc_id", F.lit(seed)).alias("hash")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _with_source(totals, weights.select("source", "weight")).fillna(0, ["weight"]).checkpoint()
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     planned = source_targets(sources, budget_ratio * total, max_epochs).withColumn("whole", whole).withColumn(
-        "rest", F.col("target") - F.col("whole") * F.col("source_size"))
-
-    filled = Window.partitionBy("source").orderBy("slot")
-    slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("size")).withColumn("reached", F.sum("size").over(filled))
-    fits = F.col("reached") <= F.col("rest")
-    chosen = _with_source(slots, planned.select("source", "rest")).groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("slot"))), F.lit(-1)).alias("last_slot"),
-        (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.lit(0))).alias("missing"))
-    # From here on sources are joined slot by slot, which spreads the documents of a large one.
-    planned = _with_source(slots.select("source", "slot"), _with_source(planned, chosen)).checkpoint()
-
-    off = F.abs(F.col("size") - F.col("missing"))
-    nearest = _with_source(sized, planned, "slot").filter(
-        (F.col("slot") > F.col("last_slot")) & (off < F.col("missing"))).groupBy("source").agg(
-        F.min(F.struct(off.alias("off"), "doc_id", "slot")).alias("n")).select("source", "n.slot", F.col("n.doc_id").alias("extra"))
-    once_more = (F.col("slot") <= F.col("last_slot")) | F.coalesce(F.col("doc_id") == F.col("extra"), F.lit(False))
-    return _with_source(sized, _with_source(planned, nearest, "slot"), "slot").select(
+        "rest", F.col("target") - F.col("whole") * F.col("source_size")).checkpoint()
+
+    large = F.col("size") * SLOTS > F.col("source_size")
+    slot = F.when(large, F.col("hash")).otherwise(F.pmod("hash", F.lit(SLOTS)))
+    dealt = _with_source(sized, planned.select("source", "source_size")).select("doc_id", "source", "size", slot.alias("slot"))
+    falling = F.struct((-F.col("size")).alias("order"), "slot", F.col("size").cast("double").alias("size"))
+    slots = dealt.groupBy("source", "slot").agg(F.sum("size").alias("size")).groupBy("source").agg(
+        F.sort_array(F.collect_list(falling)).alias("slots"))
+    tried = F.transform(F.sequence(F.lit(1), F.lit(TRIES)),
+                        lambda attempt: _selection(F.col("slots"), F.col("rest"), F.col("source_size"), attempt))
+    chosen = _with_source(planned, slots).withColumn("taken", F.array_min(tried)["taken"]).select(
+        "source", "source_size", "target", "whole", F.inline(F.arrays_zip(F.col("slots.slot").alias("slot"), F.split("taken", "").alias("once_more"))))
+    # Sources are joined slot by slot, which spreads the documents of a large one.
+    return _with_source(dealt, chosen.checkpoint(), "slot").select(
         "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("target") > 0, F.col("whole") + once_more.cast("long")).otherwise(0).cast("long").alias("copies"))
+        F.when(F.col("target") > 0, F.col("whole") + F.col("once_more").cast("long")).otherwise(0).cast("long").alias("copies"))
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[int, ...]) -> DataFrame:

@@ -82,6 +82,16 @@ def test_mix_comes_near_its_targets(spark, ratio):
     assert sorted(map(tuple, mixing.mix(docs, weights, ratio).collect()), key=str) == sorted(map(tuple, mixed), key=str)
 
 
+@pytest.mark.parametrize("ratio", [0.3, 0.6, 1.6])
+def test_mix_meets_its_target_beside_a_very_long_document(spark, ratio):
+    rows = [(i, f"s{i % 9}", 1000 if i < 9 else 10) for i in range(909)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = collections.Counter()
+    for r in mixing.mix(docs, mixing.cyclic_weights(docs, (1,)), ratio).collect():
+        taken[r.source] += r.copies * r.size
+    assert len(taken) == 9 and all(abs(n - ratio * 2000) <= 5 for n in taken.values())
+
+
 def test_mix_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixing.mix(none, mixing.cyclic_weights(none, (1,)), 1.5).count() == 0
