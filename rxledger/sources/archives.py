@@ -1,21 +1,23 @@
 """Zipped monthly archives: list and unpack their members.
 
 A monthly archive holds exactly three members (the prescribing, address and
-chemical files); an archive with any other number is rejected whole.  The scan
-reads archives with the ``binaryFile`` source (one row per archive; a zip cannot
-be split, so parallelism is per archive) and unpacks them in ``mapInPandas``,
-which yields member lines in chunks of ``CHUNK_LINES`` so a large member never
-sits in memory as one frame.  Lines come out with their member name and 1-based
+chemical files); an archive with any other number is rejected whole.  Spark lists
+the archives' paths only, and tasks open them as seekable streams on the shared file
+system, so an archive of any size is never in memory whole.  The scan yields member
+lines in chunks of ``CHUNK_LINES``.  Lines come out with their member name and 1-based
 line number; ``from_csv`` turns prescribing members into typed lines.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,27 @@ CHUNK_LINES = 50_000
 MEMBER_SCHEMA = "archive string, member string, n_members int, line_no bigint, line string"
 
 
+def _paths(spark: SparkSession, archives: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
+            .option("recursiveFileLookup", "true").load(archives).select("path"))
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or a local path, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[zipfile.ZipFile]:
+    files, at = _located(path)
+    with files.open_input_file(at) as source, zipfile.ZipFile(source) as zf:
+        yield zf
+
+
 def _unpack(batches: Iterator[pd.DataFrame], expected: int | None, member_pattern: str | None) -> Iterator[pd.DataFrame]:
-    import re
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for path in batch["path"]:
+            with _opened(path) as zf:
                 names = [n for n in zf.namelist() if not n.endswith("/")]
                 if member_pattern is not None:
                     chosen = [n for n in names if re.search(member_pattern, n)]
@@ -68,9 +86,7 @@ def scan_archives(spark: SparkSession, archives: str, expected: int | None = MEM
     otherwise archives whose member count differs from ``expected`` yield one row
     with a null member, the rejection record.
     """
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-           .option("recursiveFileLookup", "true").load(archives).select("path", "content"))
-    return raw.mapInPandas(lambda it: _unpack(it, expected, member_pattern), MEMBER_SCHEMA)
+    return _paths(spark, archives).mapInPandas(lambda it: _unpack(it, expected, member_pattern), MEMBER_SCHEMA)
 
 
 def member_summary(lines: DataFrame) -> DataFrame:
@@ -95,20 +111,26 @@ def prescribing_members(lines: DataFrame) -> DataFrame:
         F.col("r.period").alias("period"), F.col("r.dummy").alias("dummy"))
 
 
+def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path in batch["path"]:
+            with _opened(path) as zf:
+                members = [(i, m.filename) for i, m in enumerate(zf.infolist()) if not m.is_dir()]
+            yield pd.DataFrame({"path": path, "place": [i for i, _ in members], "member": [name for _, name in members],
+                                "n_members": len(members)})
+
+
 def _count_rows(batches: Iterator[pd.DataFrame], expected: int) -> Iterator[pd.DataFrame]:
     import csv
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                names = [n for n in zf.namelist() if not n.endswith("/")]
-                for name in names:
-                    rows = None
-                    if len(names) == expected:
-                        with zf.open(name) as member:
-                            text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
-                            rows = max(sum(1 for row in csv.reader(text) if row) - 1, 0)
-                    yield pd.DataFrame({"archive": [path.rpartition("/")[2]], "member": [name],
-                                        "accepted": [len(names) == expected], "data_rows": pd.array([rows], "Int64")})
+        for path, place, name, n_members in batch.itertuples(index=False):
+            rows = None
+            if n_members == expected:
+                with _opened(path) as zf, zf.open(zf.infolist()[place]) as member:
+                    text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
+                    rows = max(sum(1 for row in csv.reader(text) if row) - 1, 0)
+            yield pd.DataFrame({"archive": [path.rpartition("/")[2]], "member": [name],
+                                "accepted": [n_members == expected], "data_rows": pd.array([rows], "Int64")})
 
 
 def unpacked_members(spark: SparkSession, archives: str, expected: int = MEMBERS_PER_ARCHIVE) -> DataFrame:
@@ -116,9 +138,11 @@ def unpacked_members(spark: SparkSession, archives: str, expected: int = MEMBERS
 
     Rows are CSV records after the header, so line breaks inside values don't count.
     An archive without exactly ``expected`` members is rejected and not unpacked:
-    its members have null ``data_rows``.
+    its members have null ``data_rows``.  Members are dealt out one by one, so those
+    of one archive are unpacked side by side.
     """
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-           .option("recursiveFileLookup", "true").load(archives).select("path", "content"))
-    return raw.mapInPandas(lambda batches: _count_rows(batches, expected),
-                           "archive string, member string, accepted boolean, data_rows long")
+    members = _paths(spark, archives).mapInPandas(_list_members, "path string, place int, member string, n_members int")
+    # With a given number of partitions Spark doesn't join these few short rows into one task.
+    dealt = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "place")
+    return dealt.mapInPandas(lambda batches: _count_rows(batches, expected),
+                             "archive string, member string, accepted boolean, data_rows long")

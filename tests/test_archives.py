@@ -43,3 +43,14 @@ def test_scanned_lines_load_like_landed_ones(spark, scratch, small_dir):
     typed = archives.prescribing_members(archives.scan_archives(spark, scratch))
     assert typed.count() == 50
     assert sorted(r.items for r in typed.collect()) == sorted(rx["items"])
+
+
+def test_archives_larger_than_a_row_are_unpacked(spark, scratch):
+    # Made-up archive; the setting stands for the size above which Spark refuses a file as one row.
+    _zip(os.path.join(scratch, "m.zip"), {"A": "x,y\n1,\"a\nb\"\n2,c\n", "B": "x\n", "C": ""})
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    try:
+        assert {r.member: r.data_rows for r in archives.unpacked_members(spark, scratch).collect()} == {"A": 2, "B": 0, "C": 0}
+        assert archives.scan_archives(spark, scratch).count() == 5
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
