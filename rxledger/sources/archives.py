@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,12 +22,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.session import ensure_checkpoint_dir, fresh_dir
 from rxledger.sources.schemas import PRESCRIBING_CSV_COLUMNS
 
 #: Members a monthly archive must hold.
 MEMBERS_PER_ARCHIVE = 3
 CHUNK_LINES = 50_000
 
+#: Bytes of a member that are unpacked and written at once.
+COPY_BYTES = 1 << 20
+
 MEMBER_SCHEMA = "archive string, member string, n_members int, line_no bigint, line string"
 
 
@@ -120,29 +125,55 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "n_members": len(members)})
 
 
-def _count_rows(batches: Iterator[pd.DataFrame], expected: int) -> Iterator[pd.DataFrame]:
+class _Copied(io.RawIOBase):
+    """A stream that writes to ``out`` what is read from it."""
+
+    def __init__(self, source, out):
+        self.source, self.out = source, out
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.source.read(len(buffer))
+        self.out.write(data)
+        buffer[:len(data)] = data
+        return len(data)
+
+
+def _write_members(batches: Iterator[pd.DataFrame], expected: int, folder: str) -> Iterator[pd.DataFrame]:
     import csv
+    files, root = _located(folder)
+    files.create_dir(root)
     for batch in batches:
         for path, place, name, n_members in batch.itertuples(index=False):
-            rows = None
+            rows = file = None
             if n_members == expected:
-                with _opened(path) as zf, zf.open(zf.infolist()[place]) as member:
-                    text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
+                # A repeated task writes a file of its own, and no member's name leads out of the folder.
+                file = f"{uuid.uuid4().hex}-{name.rpartition('/')[2]}"
+                with (_opened(path) as zf, zf.open(zf.infolist()[place]) as member,
+                      files.open_output_stream(f"{root}/{file}", compression=None) as out):
+                    copied = io.BufferedReader(_Copied(member, out), COPY_BYTES)
+                    text = io.TextIOWrapper(copied, encoding="utf-8", errors="replace", newline="")
                     rows = max(sum(1 for row in csv.reader(text) if row) - 1, 0)
             yield pd.DataFrame({"archive": [path.rpartition("/")[2]], "member": [name],
-                                "accepted": [n_members == expected], "data_rows": pd.array([rows], "Int64")})
+                                "accepted": [n_members == expected], "data_rows": pd.array([rows], "Int64"),
+                                "file": [file and f"{folder}/{file}"]})
 
 
 def unpacked_members(spark: SparkSession, archives: str, expected: int = MEMBERS_PER_ARCHIVE) -> DataFrame:
-    """Every member of the zips under ``archives`` with its data rows: (archive, member, accepted, data_rows).
+    """Write the members of the zips under ``archives`` as files: (archive, member, accepted, data_rows, file).
 
+    The files are in a new folder under the shared one, written when this is called.
     Rows are CSV records after the header, so line breaks inside values don't count.
     An archive without exactly ``expected`` members is rejected and not unpacked:
-    its members have null ``data_rows``.  Members are dealt out one by one, so those
+    its members have null ``data_rows`` and ``file``.  Members are dealt out one by one, so those
     of one archive are unpacked side by side.
     """
+    ensure_checkpoint_dir(spark)
+    folder = fresh_dir(spark, "members")
     members = _paths(spark, archives).mapInPandas(_list_members, "path string, place int, member string, n_members int")
     # With a given number of partitions Spark doesn't join these few short rows into one task.
     dealt = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "place")
-    return dealt.mapInPandas(lambda batches: _count_rows(batches, expected),
-                             "archive string, member string, accepted boolean, data_rows long")
+    return dealt.mapInPandas(lambda batches: _write_members(batches, expected, folder),
+                             "archive string, member string, accepted boolean, data_rows long, file string").checkpoint()

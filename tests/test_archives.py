@@ -54,3 +54,14 @@ def test_archives_larger_than_a_row_are_unpacked(spark, scratch):
         assert archives.scan_archives(spark, scratch).count() == 5
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+def test_members_of_accepted_archives_are_written(spark, scratch):
+    # Made-up archives; one name tries to lead out of the folder, and one archive lacks a member.
+    members = {"A B.CSV": "x,y\r\n1,é\r\n" * 90_000, "../C": "x\n\n1", "D": ""}
+    _zip(os.path.join(scratch, "m.zip"), members)
+    _zip(os.path.join(scratch, "n.zip"), {"A": "x\n", "B": "x\n"})
+    rows = archives.unpacked_members(spark, scratch).collect()
+    written = {r.member: open(r.file.removeprefix("file:"), "rb").read().decode() for r in rows if r.accepted}
+    assert written == members and {r.data_rows for r in rows if r.accepted} == {179_999, 1, 0}
+    assert [(r.archive, r.data_rows, r.file) for r in rows if not r.accepted] == [("n.zip", None, None)] * 2
