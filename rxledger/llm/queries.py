@@ -1,6 +1,6 @@
 """The operators applied to whole tables, with their production parameters.
 
-Every function takes ``(spark, tables_dir)`` and returns one row per document or page.
+Every function takes ``(spark, tables_dir)`` and returns one row per document, page or vector.
 """
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import byte_bpe, exact_dedup, language, mixing, personal_data, piece_counts, quality, secret_scan, simhash, spans, warc
+from rxledger.llm import (alignment, byte_bpe, decontamination, exact_dedup, language, mixing, personal_data, piece_counts, quality,
+                          secret_scan, simhash, spans, vector_codes, warc)
 from rxledger.session import fresh_dir
 from rxledger.sources.tables import read_table
 
@@ -97,3 +98,21 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of greedy word pieces of each document, to plan batches without tokenising."""
     return read_table(spark, tables_dir, "documents").select("doc_id", piece_counts.count_pieces(spark, "text").alias("n_pieces"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokenizer align on each document."""
+    return alignment.align_documents(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's code and error."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    found = decontamination.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
