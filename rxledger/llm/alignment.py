@@ -35,7 +35,10 @@ _WORD = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \s*\S)")
 
 #: Characters tokenised at once, which bounds the memory for long texts and many short ones.
-_STRETCH = 1 << 22
+_STRETCH = 1 << 21
+
+#: Words that the first tokenizer gets at once, as it keeps much beside their ids until they are read.
+_ENCODED = 4096
 
 #: Pairs of ids up to which their counts are sent to all tasks; a larger table is joined by shuffle.
 BROADCAST_PAIRS = 2_000_000
@@ -92,7 +95,8 @@ class Aligner:
         A link is one number made of its two ids (``pair_ids`` takes it apart).  A word that
         the tokens don't give back byte for byte has no groups (None) and no links.
         """
-        a = [e.ids for e in self.first.encode_batch_fast(words, add_special_tokens=False)]
+        a = [e.ids for at in range(0, len(words), _ENCODED)
+             for e in self.first.encode_batch_fast(words[at:at + _ENCODED], add_special_tokens=False)]
         b = self.second.encode([w[1:] for w in words], num_threads=1)
         whole = [True] * len(words)
         if not self._given_back(words, a, b):
