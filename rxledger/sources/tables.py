@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Names of the input tables a monthly run receives.
 TABLES = (
-    "rx_lines", "bnf_codes", "chem_names", "adqs", "star_weights", "ccgs",
+    "rx_lines", "bnf_codes", "chem_names", "adqs", "star_weights", "measure_definitions", "ccgs",
     "practice_records", "list_sizes", "postcodes", "dispensing", "file_log", "profile_pages",
 )
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions.money import money_sum
 from rxledger.operators.fact import valid_lines
-from rxledger.plans.ingest import Warehouse, load_prescribing_lines
+from rxledger.plans.ingest import Warehouse, load_prescribing_lines, read_quarantine
 from rxledger.sources.schemas import FACT, PRESCRIBING_LINE
 from rxledger.sources.sinks import replace_partitions, table_exists
 
@@ -94,8 +94,7 @@ def fact_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    from rxledger.plans.ingest import QUARANTINE_SCHEMA
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(warehouse.quarantine)
+    return read_quarantine(spark, warehouse).drop("folder")
 
 
 def totals_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
