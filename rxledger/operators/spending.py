@@ -140,6 +140,11 @@ def _names(predicates: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(p, F.lit(name)) for name, p in predicates.items()]))
 
 
+def series_names(selections: Mapping[str, Selection]) -> Column:
+    """Array of the names of the selections that keep a line."""
+    return _names({name: s.predicate() for name, s in selections.items()})
+
+
 def selected_series(valid: DataFrame, selections: Mapping[str, Selection], last_month: str | None = None,
                     months: int = WINDOW_MONTHS) -> DataFrame:
     """The monthly series of several selections, by name, in one pass over valid lines with repeats.
@@ -147,7 +152,7 @@ def selected_series(valid: DataFrame, selections: Mapping[str, Selection], last_
     As in ``trailing_series``, lines that no selection keeps collapse to one row a month
     before the shuffle; a kept line is shuffled once, with the names of all its series.
     """
-    named = valid.withColumn("series", _names({name: s.predicate() for name, s in selections.items()}))
+    named = valid.withColumn("series", series_names(selections))
     kept = F.size("series") > 0
     values = ("items", "actual_cost", "quantity")
     keyed = named.select("month", "series", *[F.when(kept, F.col(c)).alias(c) for c in ("file_path", "line_no", *values)])
@@ -180,21 +185,55 @@ SUMMARY_ORG_LEVELS = ("practice", "ccg", "all")
 SUMMARY_DRUG_LEVELS = ("presentation", "chemical", "section", "all")
 
 
+#: What a summary row is told apart by.
+SUMMARY_KEY = ("month", "org_level", "org", "drug_level", "drug")
+SUMMARY_VALUES = ("n_lines", "items", "actual_cost", "quantity")
+
+
 def spending_summaries(fact: DataFrame) -> DataFrame:
-    """Spending by month x organisation level x drug level.
+    """Spending by month x organisation level x drug level; see ``counted_summaries``."""
+    return counted_summaries(fact).drop("n_lines")
+
+
+def counted_summaries(fact: DataFrame) -> DataFrame:
+    """Spending and number of lines by month x organisation level x drug level.
 
     Lines are first summed to the finest grain (month, practice, pct, code), one
     shuffle with map-side partial aggregation; the twelve summaries are then
     ``GROUPING SETS`` over those sums, whose coarse levels collapse before they are
     shuffled.
     """
-    finest = spending_totals(fact, ("month", "practice", "pct", "bnf_code"))
+    return _all_levels(_finest(fact.withColumn("n_lines", F.lit(1))))
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the summaries change when the fact lines ``before`` give way to ``after``.
+
+    One row per summary row with a difference; values are signed.  Lines that are the
+    same on both sides cancel out at the finest grain.
+    """
+    def signed(lines: DataFrame, sign: int) -> DataFrame:
+        values = {c: (F.col(c) * sign).cast(MONEY if c == "actual_cost" else "long") for c in ("items", "actual_cost", "quantity")}
+        return lines.select("month", "practice", "pct", "bnf_code", F.lit(sign).alias("n_lines"), *[v.alias(c) for c, v in values.items()])
+
+    differs = reduce(or_, [F.col(c) != 0 for c in SUMMARY_VALUES])
+    return _all_levels(_finest(signed(before, -1).unionByName(signed(after, 1))).filter(differs)).filter(differs)
+
+
+def _finest(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("month", "practice", "pct", "bnf_code").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"), F.sum("items").cast("bigint").alias("items"),
+        money_sum("actual_cost").alias("actual_cost"), F.sum("quantity").cast("bigint").alias("quantity"))
+
+
+def _all_levels(finest: DataFrame) -> DataFrame:
+    """The twelve summaries of sums by month, practice, group and code."""
     base = finest.select(
         "month", "practice", "pct",
         F.col("bnf_code").alias("presentation"),
         code_level("bnf_code", "chemical").alias("chemical"),
         code_level("bnf_code", "section").alias("section"),
-        "items", "actual_cost", "quantity",
+        *SUMMARY_VALUES,
     )
     org_cols = {"practice": "practice", "ccg": "pct", "all": None}
     drug_cols = {"presentation": "presentation", "chemical": "chemical", "section": "section",
@@ -204,6 +243,7 @@ def spending_summaries(fact: DataFrame) -> DataFrame:
     keys = ["month", "practice", "pct", "presentation", "chemical", "section"]
     agg = base.groupingSets(sets, *keys).agg(
         *[F.grouping(k).alias(f"g_{k}") for k in keys[1:]],
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.sum("items").cast("bigint").alias("items"),
         money_sum("actual_cost").alias("actual_cost"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -220,5 +260,5 @@ def spending_summaries(fact: DataFrame) -> DataFrame:
             .when(F.col("g_section") == 0, F.col("section")).otherwise(F.lit("*")))
     return agg.select(
         "month", org_level.alias("org_level"), org.alias("org"), drug_level.alias("drug_level"),
-        drug.alias("drug"), "items", F.col("actual_cost").cast(MONEY).alias("actual_cost"),
+        drug.alias("drug"), "n_lines", "items", F.col("actual_cost").cast(MONEY).alias("actual_cost"),
         "quantity")

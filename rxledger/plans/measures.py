@@ -104,9 +104,9 @@ def measure_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness(spark, calculate_measures(spark, tables_dir), latest_month(read_table(spark, tables_dir, "rx_lines")))
 
 
-def freshness(spark: SparkSession, values: DataFrame, expected: Column) -> DataFrame:
+def freshness(spark: SparkSession, values: DataFrame, expected: Column, definitions: DataFrame | None = None) -> DataFrame:
     """Whether the values of each defined measure reach the expected month."""
-    defs = ms.definitions_frame(spark).select(F.col("id").alias("measure"))
+    defs = (ms.definitions_frame(spark) if definitions is None else definitions).select(F.col("id").alias("measure"))
     last = values.groupBy("measure").agg(F.max("month").alias("last_month"))
     return defs.join(last, "measure", "left").select(
         "measure", "last_month", expected.alias("expected"),
