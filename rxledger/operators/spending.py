@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.codes import LEVEL_WIDTHS, code_level, is_generic, starts_with_any
 from rxledger.functions.money import MONEY, format_money, money_sum
+from rxledger.session import ensure_checkpoint_dir
 
 #: Months in a spending query's trailing window.
 WINDOW_MONTHS = 60
@@ -95,9 +96,8 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
     of *all* lines, so every line is needed, but only the kept lines need
     de-duplicating: lines the predicate rejects lose their identity and collapse
     to one row per month in the map-side partial aggregate, while kept lines are
-    grouped on ``(file_path, line_no)``.  Without organisations, the latest month
-    is read off the result, one row per month, and the table is scanned once.  With
-    them it takes a second scan, of the columns that decide a line's month.
+    grouped on ``(file_path, line_no)``.  The latest month is read off the result,
+    which with organisations is written first, so the lines are scanned once.
     """
     keep = F.coalesce(predicate, F.lit(False))
     keyed = valid.select(
@@ -117,7 +117,9 @@ def trailing_series(valid: DataFrame, predicate: Column, org_column: str | None
         # One row per month and kept flag: the window is as long as the calendar.
         dated = per.withColumn("_last", F.max("month").over(Window.partitionBy(F.lit(1))))
     else:
-        dated = per.withColumn("_last", valid.agg(F.max("month")).scalar())
+        ensure_checkpoint_dir(valid.sparkSession)
+        per = per.checkpoint()
+        dated = per.withColumn("_last", per.agg(F.max("month")).scalar())
     series = dated.filter(F.col("_kept") & (F.col("month") > F.add_months(F.col("_last"), -months)))
     cols = ([F.col("_org").alias("org")] if org_column else []) + [
         "month", "items", format_money("actual_cost").alias("actual_cost"), "quantity"]

@@ -214,6 +214,31 @@ def spend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> Da
                         F.col("n").alias("history_months"))
 
 
+def explain_cost_changes(spark: SparkSession, tables_dir: str, last_month: str | None = None) -> DataFrame:
+    """Why each group's spending on a section changed over a year: price, volume, or codes started and stopped.
+
+    The twelve months to ``last_month`` are compared with the twelve before.  A code with a
+    quantity in both years splits its change into price and volume; the rest is its other effect.
+    """
+    rx = read_table(spark, tables_dir, "rx_lines")
+    last = month_value(last_month, rx)
+    lines = fact_lines(rx, where=(F.col("month") <= last) & (F.col("month") > F.add_months(last, -24)))
+    now = F.col("month") > F.add_months(last, -12)
+    zero = F.lit(0).cast(MONEY)
+    codes = lines.groupBy("pct", "bnf_code").agg(
+        money_sum(F.when(now, F.col("actual_cost")).otherwise(zero)).alias("c1"),
+        money_sum(F.when(~now, F.col("actual_cost")).otherwise(zero)).alias("c0"),
+        F.sum(F.when(now, F.col("quantity")).otherwise(0)).cast("double").alias("q1"),
+        F.sum(F.when(~now, F.col("quantity")).otherwise(0)).cast("double").alias("q0"))
+    c0, c1, q0, q1 = F.col("c0").cast("double"), F.col("c1").cast("double"), F.col("q0"), F.col("q1")
+    both = (q0 > 0) & (q1 > 0)
+    return codes.groupBy("pct", code_level("bnf_code", "section").alias("section")).agg(
+        money_sum("c1").alias("cost_now"), money_sum("c0").alias("cost_before"),
+        F.sum(F.when(both, (c1 / q1 - c0 / q0) * q1).otherwise(0.0)).alias("price_effect"),
+        F.sum(F.when(both, (q1 - q0) * c0 / q0).otherwise(0.0)).alias("volume_effect"),
+        F.sum(F.when(both, 0.0).otherwise((F.col("c1") - F.col("c0")).cast("double"))).alias("other_effect"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -300,3 +325,16 @@ HEAVY_HITTER_PRESENTATIONS_SQL = with_fact("""
 SELECT bnf_code, n AS est_lines FROM (
   SELECT bnf_code, count(*) AS n, sum(count(*)) OVER () AS total FROM fact GROUP BY 1)
 WHERE n > 0.005 * total""")
+
+
+EXPLAIN_COST_CHANGES_SQL = with_fact("""
+SELECT pct, substr(bnf_code, 1, 4) AS section, CAST(sum(c1) AS DECIMAL(18,2)) AS cost_now, CAST(sum(c0) AS DECIMAL(18,2)) AS cost_before,
+       sum(CASE WHEN q0 > 0 AND q1 > 0 THEN (CAST(c1 AS DOUBLE) / q1 - CAST(c0 AS DOUBLE) / q0) * q1 ELSE 0.0::DOUBLE END) AS price_effect,
+       sum(CASE WHEN q0 > 0 AND q1 > 0 THEN (q1 - q0) * CAST(c0 AS DOUBLE) / q0 ELSE 0.0::DOUBLE END) AS volume_effect,
+       sum(CASE WHEN q0 > 0 AND q1 > 0 THEN 0.0::DOUBLE ELSE CAST(c1 - c0 AS DOUBLE) END) AS other_effect
+FROM (SELECT pct, bnf_code, coalesce(sum(actual_cost) FILTER (month > l - INTERVAL 12 MONTH), 0) AS c1,
+             coalesce(sum(actual_cost) FILTER (month <= l - INTERVAL 12 MONTH), 0) AS c0,
+             CAST(coalesce(sum(quantity) FILTER (month > l - INTERVAL 12 MONTH), 0) AS DOUBLE) AS q1,
+             CAST(coalesce(sum(quantity) FILTER (month <= l - INTERVAL 12 MONTH), 0) AS DOUBLE) AS q0
+      FROM fact, last WHERE month > l - INTERVAL 24 MONTH GROUP BY pct, bnf_code)
+GROUP BY ALL""", LAST_MONTH_CTE)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.periods import folder_month, month_folder, name_month
 from rxledger.operators import incremental as inc
-from rxledger.sources.sinks import append_table, write_table
+from rxledger.session import fresh_dir
+from rxledger.sources.sinks import append_table, read_or_empty, replace_table, write_table
 from rxledger.sources.tables import read_table
 
 
@@ -63,6 +64,18 @@ def store_changed_snapshots(spark: SparkSession, tables_dir: str, dest: str) ->
     write_table(register.join(changed, "snapshot", "left_semi"), dest, "replace", ["snapshot"])
 
 
+def register_differences(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """The practice register as its first snapshot and the differences since, stored by snapshot at ``dest``.
+
+    ``dest`` is a fresh folder by default.  ``operators.incremental.snapshot_at`` rebuilds the register of any date.
+    """
+    dest = dest or fresh_dir(spark, "register")
+    register = read_table(spark, tables_dir, "practice_records").filter(F.col("source") == "register").drop("source")
+    differences = inc.snapshot_differences(register.select("snapshot", *[c for c in register.columns if c != "snapshot"]))
+    replace_table(differences.hint("rebalance", "snapshot"), dest, ["snapshot"])
+    return read_or_empty(spark, dest, differences.schema).select(*differences.columns)
+
+
 def file_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month of each logged file from its folder and from its name, and back as a folder."""
     paths = _log(spark, tables_dir).filter(F.col("path") != "").select("path").distinct()
@@ -158,6 +171,16 @@ SELECT d.snapshot, c.n_rows,
 FROM dates d JOIN counts c USING (snapshot) LEFT JOIN added a USING (snapshot) LEFT JOIN removed r USING (snapshot)
 ORDER BY d.snapshot"""
 
+_REGISTER = ", ".join(c for c in _REG_COLS if c != "source")
+
+REGISTER_DIFFERENCES_SQL = f"""WITH copies AS (
+  SELECT snapshot, {_REGISTER}, count(*) AS n FROM practice_records WHERE source = 'register' GROUP BY ALL),
+dates AS (SELECT snapshot, lead(snapshot) OVER (ORDER BY snapshot) AS next FROM (SELECT DISTINCT snapshot FROM copies))
+SELECT snapshot, {_REGISTER}, CAST(sum(n) AS BIGINT) AS copies_change FROM (
+  SELECT snapshot, {_REGISTER}, n FROM copies
+  UNION ALL SELECT next, {_REGISTER}, -n FROM copies JOIN dates USING (snapshot) WHERE next IS NOT NULL)
+GROUP BY ALL HAVING sum(n) <> 0"""
+
 FILE_PERIODS_SQL = f"""
 SELECT path,
   CAST(try_strptime(nullif(regexp_extract(path, '(^|/)([0-9]{{4}}_(0[1-9]|1[0-2]))(/|$)', 2), ''), '%Y_%m') AS DATE) AS folder_month,
