@@ -25,12 +25,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.llm.spans import SPANS, Span, outside
+from rxledger.llm.spans import SPANS, Covered, Span
 
 KINDS = ("email", "ip", "card", "phone")
 
 #: Characters before the @ of an address.
-_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
@@ -61,10 +61,11 @@ def pattern_spans(text: str) -> list[Span]:
     """Spans of known forms by kind, then start."""
     found, free = [], 0
     for m in _DOMAIN.finditer(text):
-        before = text[free:m.start()]
-        local = len(before) - len(before.rstrip(_LOCAL))
-        if local:
-            found.append(("email", m.start() - local, m.end()))
+        start = m.start()
+        while start > free and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < m.start():
+            found.append(("email", start, m.end()))
             free = m.end()
     if not _TELLING.search(text):
         return found
@@ -197,10 +198,14 @@ def find_all(texts: list[str], potentials: Potentials, min_probability: float =
     unary[labels > 0] = np.where(np.arange(_LABELS) == labels[labels > 0, None], 0.0, -50.0)
     sure = beliefs(unary, links, potentials.links)
     best = sure.argmax(axis=1)
+    covered: dict[int, Covered] = {}
     for node in np.flatnonzero((best > 0) & (labels == 0) & (sure.max(axis=1) >= min_probability)):
         doc = int(np.searchsorted(starts, node, side="right")) - 1
         span = (KINDS[best[node] - 1], *graphs[doc].spans[node - starts[doc]])
-        if outside(span, known[doc]):
+        # Tokens don't overlap one another, so only known forms can be in the way.
+        if doc not in covered:
+            covered[doc] = Covered(known[doc])
+        if not covered[doc].touches(span):
             known[doc].append(span)
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in known]
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.llm.spans import SPANS, Span, outside
+from rxledger.llm.spans import SPANS, Covered, Span
 
 #: Kinds found by pattern, in the order in which spans that start together are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -89,10 +89,10 @@ def find(text: str | None, ratios: np.ndarray, min_ratio: float = MIN_RATIO) ->
     """All secrets of a text by start, then kind; random tokens only where no known form lies."""
     text = text or ""
     known = [span for span, _ in pattern_spans(text)]
-    flat = ratios.ravel()
+    flat, covered = ratios.ravel(), Covered(known)
     added = [span for m in _TOKEN.finditer(text)
              if _MIXED.match(m[0]) and flat[_pairs(m[0])].sum() >= min_ratio
-             and outside(span := ("random", m.start(), m.end()), known)]
+             and not covered.touches(span := ("random", m.start(), m.end()))]
     return sorted(known + added, key=lambda s: s[1])
 
 

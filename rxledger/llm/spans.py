@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,20 @@ def as_text(spans: Column | str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def outside(span: Span, others: list[Span]) -> bool:
-    """Whether a span overlaps none of the others."""
-    return all(span[2] <= start or end <= span[1] for _, start, end in others)
+class Covered:
+    """The places of a text that spans lie over, as ranges in order that don't overlap."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(s[1:] for s in spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, span: Span) -> bool:
+        """Whether a span overlaps any of the places."""
+        at = bisect_right(self.ends, span[1])
+        return at < len(self.ends) and self.starts[at] < span[2]
