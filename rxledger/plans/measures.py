@@ -1,8 +1,7 @@
 """Measure jobs: compute, summarise, rank and check prescribing measures.
 
 ``calculate_measures`` is the measure table; everything else reads its rows.
-``write_measures`` persists it partitioned by month, replacing only the months
-recomputed in the run.
+``write_measures`` persists it partitioned by month.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from rxledger.operators.fact import fact_lines, latest_month
 from rxledger.plans.dimensions import WEIGHTED_LIST_SIZE_CTE, weighted_list_size
 from rxledger.plans.reference import LAST_MONTH_CTE, with_fact
 from rxledger.plans.spending import CHECKED_SERIES, checked_series
-from rxledger.sources.sinks import replace_partitions, write_csv_with_header, write_json_lines
+from rxledger.sources.sinks import replace_months, write_csv_with_header, write_json_lines
 from rxledger.sources.tables import read_table
 
 
@@ -43,8 +42,8 @@ def calculate_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_measures(values: DataFrame, path: str) -> None:
-    """Write the measure table by month, replacing only the months present in ``values``."""
-    replace_partitions(values, path, ["month"])
+    """Write the measure table by month; a month without values leaves it."""
+    replace_months(values, path)
 
 
 def measure_by_practice(spark: SparkSession, tables_dir: str, measure: str = "m_0201_of_02",

@@ -19,7 +19,7 @@ from rxledger.operators.fact import fact_lines, latest_month, month_value, valid
 from rxledger.operators.spending import (Selection, in_window, month_spine, monthly_series,
                                          selected_series, spending_summaries, spending_totals, trailing_series)
 from rxledger.plans.reference import GENERIC_RE, LAST_MONTH_CTE, with_fact
-from rxledger.sources.sinks import read_or_empty, replace_partitions
+from rxledger.sources.sinks import months_of, read_or_empty, replace_months
 from rxledger.sources.tables import read_table
 
 # Default parameters of the checked series.
@@ -217,9 +217,9 @@ def read_summaries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_summary_months(fact: DataFrame, changed_months: DataFrame, path: str) -> None:
-    """Rewrite the summary partitions of the months whose lines changed; other months stay."""
-    touched = fact.join(F.broadcast(changed_months.select("month").distinct()), "month", "left_semi")
-    replace_partitions(spending_summaries(touched), path, ["month"])
+    """Rewrite the summaries of the months whose lines changed; one without lines leaves, others stay."""
+    months = months_of(changed_months)
+    replace_months(spending_summaries(fact.filter(F.col("month").isin(sorted(months)))), path, months)
 
 
 def series_records(spark: SparkSession, series: DataFrame) -> DataFrame:
