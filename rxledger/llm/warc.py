@@ -33,7 +33,9 @@ MAX_GAP = 1 << 16
 #: ... and the read stays within this size.
 MAX_READ = 8 << 20
 #: Stretch of a file whose records go to one task.
-STRETCH = 64 << 20
+STRETCH = 16 << 20
+#: Payloads are handed on as soon as so many unpacked bytes are held.
+MAX_UNPACKED = 32 << 20
 
 INDEX = "file string, offset long, length long, page_id long, url string, digest string, record_type string"
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, "
@@ -141,6 +143,19 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     records.mapInPandas(_writer(folder, date), INDEX).write.parquet(f"{folder}/index")
 
 
+def _frames(records: Iterator[tuple], most: int) -> Iterator[pd.DataFrame]:
+    """Records in frames whose payloads exceed ``most`` bytes by less than their last one."""
+    rows, unpacked = [], 0
+    for row in records:
+        rows.append(row)
+        unpacked += len(row[4] or b"")
+        if unpacked >= most:
+            yield _frame(rows, RECORDS)
+            rows, unpacked = [], 0
+    if rows:
+        yield _frame(rows, RECORDS)
+
+
 def _reader(folder: str):
     def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[str, int, int]]]:
         """Neighbouring records that are read together."""
@@ -163,7 +178,7 @@ def _reader(folder: str):
                 name, source = held[0][0], files.open_input_file(f"{root}/{held[0][0]}")
             start = held[0][1]
             data = memoryview(source.read_at(held[-1][1] + held[-1][2] - start, start))
-            yield _frame([parsed(data[o - start:o - start + n]) for _, o, n in held], RECORDS)
+            yield from _frames((parsed(data[o - start:o - start + n]) for _, o, n in held), MAX_UNPACKED)
     return read
 
 
@@ -171,10 +186,13 @@ def read_archives(spark: SparkSession, folder: str, where: Column | None = None)
     """The records of ``write_archives`` that the index selects by ``where``, all by default.
 
     Columns as in ``RECORDS``.  The payload of a revisit is null; its length and
-    digest are those of the full payload.
+    digest are those of the full payload.  The number of reading tasks follows the
+    size of the selected records.
     """
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     chosen = (index if where is None else index.filter(where)).select(
         "file", "offset", "length", F.floor(F.col("offset") / STRETCH).alias("stretch"))
-    return (chosen.repartition("file", "stretch").sortWithinPartitions("file", "offset")
+    size = chosen.agg(F.sum("length")).first()[0] or 0
+    # With a given number of partitions Spark doesn't join the short index rows into one task.
+    return (chosen.repartition(size // STRETCH + 1, "file", "stretch").sortWithinPartitions("file", "offset")
             .mapInPandas(_reader(folder), RECORDS))

@@ -167,6 +167,22 @@ def test_archives_round_trip(spark, scratch):
     assert os.path.isdir(f"{scratch}/none/index")
 
 
+def test_archives_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    pages = spark.createDataFrame([(i, "http://a", made_up_text(i)) for i in range(400)], "page_id long, url string, html string")
+    warc.write_archives(pages, scratch)
+    monkeypatch.setattr(warc, "STRETCH", 8 << 10)
+    read = warc.read_archives(spark, scratch)
+    assert read.rdd.getNumPartitions() > 8 and read.select(F.spark_partition_id()).distinct().count() > 4
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in read.collect()) == [(i, made_up_text(i)) for i in range(400)]
+
+
+def test_payloads_that_unpack_to_much_come_in_several_frames():
+    packed = warc.record(1, None, b"a" * 1_000_000, "", None, "2020-01-01T00:00:00Z")
+    assert len(packed) < 10_000
+    frames = list(warc._frames((warc.parsed(packed) for _ in range(7)), 2_500_000))
+    assert [len(f) for f in frames] == [3, 3, 1] and list(warc._frames(iter(()), 1)) == []
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     import corpus_pipeline
 
