@@ -1,42 +1,32 @@
 """Load prescribing lines as their files land, with Structured Streaming.
 
 A file-source stream watches a landing folder of line files (the ``rx_lines``
-layout, one landed prescribing file's lines kept together in one data file) and
-hands every micro-batch to ``foreachBatch``:
-
-1. the batch goes through the same load as the batch job
-   (``plans.ingest.load_prescribing_lines``): further
-   lines of a known file are added to it, the months the batch touches are rebuilt from what the fact
-   table held plus the new lines, invalid lines are appended to the quarantine
-   (never twice), and each file gets one import record;
-2. the served group totals of exactly those months are recomputed from the fact
-   table and their partitions replaced.
-
-Progress (which landed files were consumed) lives in the stream's checkpoint;
-the de-duplication state lives in the fact table itself, so it never grows in
-executor memory, and a replayed batch after a failure rewrites the same months
-to the same content.  Late lines update the month they belong to whenever they
-land; no month is ever closed.
+layout, one landed prescribing file's lines kept together in one data file).
+Two queries read it, each with a checkpoint of its own.
+
+The load hands every micro-batch to ``foreachBatch``, where it goes through the
+same load as the batch job (``plans.ingest.load_prescribing_lines``): further
+lines of a known file are added to it, the months the batch touches are rebuilt
+from what the fact table held plus the new lines, invalid lines are appended to
+the quarantine (never twice), and each file gets one import record.
+
+The totals per group and month are kept as state (``streaming.totals``).
+
+Progress (which landed files were consumed) lives in the checkpoints.  The load's
+de-duplication state lives in the fact table itself, and a replayed batch after a
+failure rewrites the same months to the same content.  Late lines update the
+month they belong to whenever they land; no month is ever closed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxledger.functions.money import money_sum
-from rxledger.operators.fact import valid_lines
+from rxledger.operators.fact import FACT_COLUMNS
 from rxledger.plans.ingest import Warehouse, load_prescribing_lines, read_quarantine
 from rxledger.sources.schemas import FACT, PRESCRIBING_LINE
-from rxledger.sources.sinks import replace_partitions, table_exists
-
-TOTALS_SCHEMA = ("pct string, month date, items bigint, actual_cost decimal(18,2), quantity bigint, "
-                 "n_lines bigint")
-
-
-def totals_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/ccg_monthly_totals"
+from rxledger.streaming import totals
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,49 +37,23 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def group_month_totals(fact: DataFrame) -> DataFrame:
-    """Spending totals per group (the pct on the line) and month."""
-    return fact.groupBy("pct", "month").agg(
-        F.sum("items").cast("bigint").alias("items"), money_sum("actual_cost").alias("actual_cost"),
-        F.sum("quantity").cast("bigint").alias("quantity"), F.count("*").alias("n_lines"))
-
-
-def refresh_totals(spark: SparkSession, warehouse: Warehouse, months: DataFrame) -> None:
-    """Recompute the totals of the given months from the fact table and replace their partitions."""
-    if not table_exists(spark, warehouse.fact):
-        return
-    fact = spark.read.schema(FACT).parquet(warehouse.fact).join(F.broadcast(months), "month", "left_semi")
-    replace_partitions(group_month_totals(fact).select("pct", "items", "actual_cost", "quantity", "n_lines", "month"),
-                       totals_path(warehouse), ["month"])
-
-
-def process_batch(batch: DataFrame, warehouse: Warehouse) -> None:
-    """One micro-batch: load its lines, then refresh the totals of the months it touched."""
-    spark = batch.sparkSession
-    load_prescribing_lines(spark, batch, warehouse, merge=True)
-    # Distinct months need no line de-duplication: copies share their month.
-    touched = valid_lines(batch).select("month").distinct()
-    refresh_totals(spark, warehouse, touched)
-
-
 def start(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Process every file landed so far (``availableNow``), in as many batches as the limit gives."""
+    """Load every file landed so far (``availableNow``), in as many batches as the limit gives."""
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
-    return (lines.writeStream.foreachBatch(lambda df, _epoch: process_batch(df, warehouse))
+    return (lines.writeStream.foreachBatch(lambda df, _epoch: load_prescribing_lines(spark, df, warehouse, merge=True))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    q = start(spark, landing_dir, warehouse, checkpoint, max_files_per_trigger)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"prescribing stream failed: {q.exception()}")
+    """Load every file landed so far, then bring the served totals up to date with them."""
+    start(spark, landing_dir, warehouse, f"{checkpoint}/load", max_files_per_trigger).awaitTermination()
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
+    totals.start(lines, totals_path(warehouse), f"{checkpoint}/totals").awaitTermination()
 
 
 def fact_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    from rxledger.operators.fact import FACT_COLUMNS
     return spark.read.schema(FACT).parquet(warehouse.fact).select(*FACT_COLUMNS)
 
 
@@ -97,6 +61,9 @@ def quarantine_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return read_quarantine(spark, warehouse).drop("folder")
 
 
+def totals_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/ccg_monthly_totals"
+
+
 def totals_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return spark.read.schema(TOTALS_SCHEMA).parquet(totals_path(warehouse)).select(
-        "pct", "month", "items", "actual_cost", "quantity", "n_lines")
+    return totals.served(spark, totals_path(warehouse))
