@@ -12,7 +12,8 @@ count (one row per block) without sending a whole file to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from pyspark.sql.types import DecimalType
 from rxledger.functions.periods import folder_month
 from rxledger.sources.schemas import BNF_COLUMNS, PRESCRIBING_CSV_COLUMNS, all_strings
 
+#: Characters that one value of a file may have.
+MAX_VALUE = 64 << 20
+
 
 def with_line_numbers(raw: DataFrame) -> DataFrame:
     """Add ``file_path`` and the 1-based physical ``line_no`` to rows of a text-like scan."""
@@ -39,30 +43,57 @@ def _decimal(c: str) -> Column:
     return F.expr(f"try_cast(trim({c}) AS decimal(18,2))").cast(DecimalType(18, 2))
 
 
-def scan_prescribing_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Prescribing lines of landed CSV files in the ``rx_lines`` layout.
+def csv_records(lines: Iterable[str]) -> Iterator[tuple[int, str]]:
+    """The text of each CSV record with the number of its first line; values may hold line breaks.
 
-    The header (line 1) is skipped, numbers that do not parse become null (the
-    validation then rejects the line) and ``landed_at`` is the file's
-    modification time.  File paths are URL-decoded from ``_metadata`` with '+'
-    protected, so names such as ``T201401PDPI+BNFT.CSV`` keep their '+'.  Files are
-    read as text, as Spark's CSV reader would drop blank lines before they are counted.
+    A value of more than ``MAX_VALUE`` characters, such as a quote that is never closed, is an error.
+    """
+    csv.field_size_limit(MAX_VALUE)
+    held: list[str] = []
+
+    def noted():
+        for line in lines:
+            held.append(line)
+            yield line
+
+    start = 1
+    for _ in csv.reader(noted()):
+        yield start, "".join(held).rstrip("\r\n")
+        start += len(held)
+        held.clear()
+
+
+def prescribing_lines(records: DataFrame) -> DataFrame:
+    """Typed lines in the ``rx_lines`` layout from the text ``value`` of numbered CSV records.
+
+    The header (line 1) and blank lines are skipped, and numbers that do not parse
+    become null (the validation then rejects the line).
     """
-    raw = spark.read.text([paths] if isinstance(paths, str) else list(paths)).withColumn(
-        "landed_at", F.col("_metadata.file_modification_time"))
-    data = with_line_numbers(raw).filter((F.col("line_no") > 1) & (F.trim("value") != ""))
     columns = ", ".join(f"{c} string" for c in PRESCRIBING_CSV_COLUMNS)
-    lines = data.withColumn("row", F.from_csv("value", columns)) \
-                .select("file_path", "line_no", "landed_at", "row.*")
-    path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
+    data = records.filter((F.col("line_no") > 1) & (F.trim("value") != ""))
+    lines = data.withColumn("row", F.from_csv("value", columns)).select("file_path", "line_no", "landed_at", "row.*")
     return lines.select(
-        path.alias("file_path"), "line_no", "sha", "pct", "practice", "bnf_code", "bnf_name",
+        "file_path", "line_no", "sha", "pct", "practice", "bnf_code", "bnf_name",
         F.expr("try_cast(trim(items) AS bigint)").alias("items"),
         _decimal("net_cost").alias("net_cost"), _decimal("actual_cost").alias("actual_cost"),
         F.expr("try_cast(trim(quantity) AS bigint)").alias("quantity"),
         "period", "dummy", "landed_at")
 
 
+def scan_prescribing_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Prescribing lines of landed CSV files in the ``rx_lines`` layout.
+
+    ``landed_at`` is the file's modification time.  File paths are URL-decoded from
+    ``_metadata`` with '+' protected, so names such as ``T201401PDPI+BNFT.CSV`` keep
+    their '+'.  Files are read as text, as Spark's CSV reader would drop blank lines
+    before they are counted, and in blocks, so a value can't hold a line break here.
+    """
+    raw = spark.read.text([paths] if isinstance(paths, str) else list(paths)).withColumn(
+        "landed_at", F.col("_metadata.file_modification_time"))
+    path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
+    return prescribing_lines(with_line_numbers(raw).withColumn("file_path", path))
+
+
 def validate_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Rows of ``df`` missing a required column, with a ``violations`` array naming them."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in required]
