@@ -94,13 +94,6 @@ def scan_prescribing_csv(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return prescribing_lines(with_line_numbers(raw).withColumn("file_path", path))
 
 
-def validate_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` missing a required column, with a ``violations`` array naming them."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in required]
-    return df.withColumn("violations", F.array_compact(F.array(*checks))) \
-             .filter(F.size("violations") > 0)
-
-
 def scan_bnf_csv(spark: SparkSession, path: str) -> DataFrame:
     """The drug dictionary file: fourteen strings by position, one header row."""
     return spark.read.schema(all_strings(BNF_COLUMNS)).option("header", True).csv(path)
