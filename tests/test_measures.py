@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxledger.operators import measures as ms
+from rxledger.operators.fact import fact_lines
 from rxledger.plans import measures as mp
+from rxledger.plans.dimensions import weighted_list_size
+from rxledger.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -76,3 +79,30 @@ def test_group_measures_sum_to_national(spark, mid_dir):
     groups = mp.measure_by_ccg(spark, mid_dir).groupBy("measure", "month").agg(F.sum("numerator").alias("n"))
     nat = mp.measure_all_orgs(spark, mid_dir).select("measure", "month", F.col("numerator").alias("m"))
     assert groups.join(nat, ["measure", "month"]).filter("abs(n - m) > 1e-6").count() == 0
+
+
+def test_measure_rows_are_made_without_a_shuffle(spark, small_dir, scratch, monkeypatch):
+    lines = fact_lines(read_table(spark, small_dir, "rx_lines"))
+    table = ms.MeasureTable(ms.definitions_frame(spark).collect())
+    ms.measure_sums(lines, table, weighted_list_size(spark, small_dir)).write.parquet(scratch + "/sums")
+    values = ms.measure_rows(spark.read.parquet(scratch + "/sums"), table)
+    assert "Exchange" not in values._jdf.queryExecution().executedPlan().toString()
+    whole = sorted(values.collect(), key=str)
+    monkeypatch.setattr(ms, "BLOCK", 1)
+    assert len(whole) > 4 and sorted(values.collect(), key=str) == whole
+
+
+def test_stored_measures_follow_lines_that_leave(spark, scratch, monkeypatch):
+    monkeypatch.setattr(mp, "ROWS_PER_TASK", 2)
+    # Made-up lines of two practices in three months, of which the last is lost.
+    lines = spark.createDataFrame([(p, f"2018-0{m}-01", "020100000000000", m) for p in ("P1", "P2") for m in (1, 2, 3)],
+                                  "practice string, month string, bnf_code string, items bigint").withColumn("month", F.to_date("month"))
+    weighted = spark.createDataFrame([("P1", "2018-01-01", "s", 4.0)], "practice string, month string, scheme string, weighted double").withColumn(
+        "month", F.to_date("month"))
+    definitions = ms.definitions_frame(spark, [ms.Measure("a", ("0201",), ("03",)), ms.Measure("b", ("02",), denominator_scheme="s")])
+    for kept in (lines, lines.filter("month < '2018-03-01'")):
+        mp.store_measures(kept, definitions, weighted, scratch + "/measures")
+        got = spark.read.schema(ms.VALUE_SCHEMA).parquet(scratch + "/measures")
+        assert got.count() == 2 * kept.count()
+    first = {(r.measure, r.practice): (r.numerator, r.denominator, r.calc_value) for r in got.filter("month = '2018-01-01'").collect()}
+    assert first == {("a", "P1"): (1, 0, None), ("a", "P2"): (1, 0, None), ("b", "P1"): (1, 4, 25), ("b", "P2"): (1, None, None)}
