@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import language, mixing, queries, simhash
+from rxledger.llm import exact_dedup, language, mixing, queries, simhash
 from rxledger.session import ensure_checkpoint_dir, fresh_dir
 from rxledger.sources.tables import read_table
 
@@ -43,8 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Of repeated rows one stays, and a row without an id only if its whole group has none.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
-    return docs.groupBy(_text_digest()).agg(F.min(row).alias("first")).select("first.row.*")
+    return exact_dedup.first_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rxledger.llm.exact_dedup import exact_duplicates
 from rxledger.llm.simhash import fingerprint, hex_digits, linked, near_duplicates
 
@@ -86,3 +88,14 @@ def test_exact_duplicates_of_odd_rows(spark):
     repeated = spark.createDataFrame([(1, "a", "", ""), (1, "a", "", ""), (None, "a", "", "")], SCHEMA)
     assert sorted((str(r.doc_id), r.keep_id, r.kept) for r in exact_duplicates(repeated).collect()) == [
         ("1", 1, True), ("1", 1, True), ("None", 1, False)]
+
+
+def test_pipeline_keeps_texts_apart_that_share_a_hash(spark, monkeypatch):
+    rows = [(3, "a", "x", ""), (1, "b", "x", ""), (2, "a", "y", ""), (None, "a", "z", ""), (5, None, "v", ""), (4, "", "w", ""), (None, "c", "u", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    # Every text gets the same hash.
+    monkeypatch.setattr(F, "md5", lambda text: F.lit("00" * 16))
+    monkeypatch.setattr(F, "sha2", lambda text, bits: F.lit("00" * 32))
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, "a", "y", ""), (1, "b", "x", ""), (4, "", "w", ""), (None, "c", "u", "")], key=str)
