@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rxledger.operators.fact import FACT_COLUMNS
+from rxledger.operators.fact import FACT_COLUMNS, fact_lines
 from rxledger.plans import ingest as ig
 from rxledger.sources.csv_files import scan_prescribing_csv
 from rxledger.sources.tables import read_table
@@ -145,3 +145,21 @@ def test_sample_grows_with_its_size(spark, mid_dir):
     none, one, some, every = keys(0), keys(1), keys(50), keys(100_000)
     assert (len(none), len(one), len(some)) == (0, 1, 50) and one < some < every
     assert len(every) == ig.import_prescribing_month(spark, mid_dir).count()
+
+
+def _made_up_lines(spark, n=400):
+    """Lines made up for the test: two files, each line twice."""
+    number = F.col("id") % (n // 2)
+    return spark.range(n).select(
+        F.concat(F.lit("prescribing/2018_0"), (number % 2 + 1).cast("string")).alias("file_path"), number.alias("line_no"),
+        *[F.lit(v).alias(c) for c, v in (("sha", "W01"), ("pct", "9KQ"), ("practice", "Z1"), ("bnf_code", "0201"), ("bnf_name", "x"))],
+        F.lit(1).cast("bigint").alias("items"), F.lit("1.5").cast("decimal(18,2)").alias("net_cost"),
+        F.lit("1.5").cast("decimal(18,2)").alias("actual_cost"), F.lit(2).cast("bigint").alias("quantity"),
+        F.lit("201801").alias("period"), F.lit(None).cast("string").alias("dummy"), F.lit(None).cast("timestamp").alias("landed_at"))
+
+
+def test_lines_are_compared_in_all_partitions(spark):
+    """However well lines compress, they aren't gathered in a few large tasks to find the copies."""
+    lines = fact_lines(_made_up_lines(spark))
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lines.count() == 200
