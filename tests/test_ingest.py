@@ -163,3 +163,10 @@ def test_lines_are_compared_in_all_partitions(spark):
     lines = fact_lines(_made_up_lines(spark))
     assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert lines.count() == 200
+
+
+def test_repeated_lines_are_counted_in_all_partitions(spark, scratch):
+    _made_up_lines(spark).write.parquet(f"{scratch}/rx_lines.parquet")
+    report = ig.duplicate_lines_report(spark, scratch)
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+    assert sorted((r.n_rows, r.n_lines, r.n_repeated, r.n_conflicting) for r in report.collect()) == [(200, 100, 100, 0)] * 2
