@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxledger.operators.fact import valid_lines
-from rxledger.operators.spending import selected_series, series_from_summaries
+from rxledger.operators.spending import selected_series, series_from_summaries, spending_summaries
 from rxledger.plans import spending as sp
 from rxledger.sources.tables import read_table
 from tests.oracle import assert_same_rows
@@ -139,3 +139,16 @@ def test_one_pass_series_equals_two_pass(spark, odd_dir, sel, org):
     one = trailing_series(valid_lines(rx), sel.predicate(), org).collect()
     two = monthly_series(fact_lines(rx, where=sel.predicate() & in_window(latest_month(rx))), org).collect()
     assert one == two
+
+
+def test_summaries_do_not_multiply_sums_before_a_shuffle(spark):
+    """Twelve summaries of two practices in one group; no sum is copied for each of them."""
+    lines = spark.sql("""SELECT DATE '2018-01-01' AS month, practice, 'G1' AS pct, '0201010A0AAAAAA' AS bnf_code, items,
+        CAST(1.25 AS DECIMAL(18,2)) AS actual_cost, 3L AS quantity FROM VALUES ('Z1', 1L), ('Z1', 2L), ('Z2', 4L) AS t(practice, items)""")
+    summaries = spending_summaries(lines)
+    assert "Expand" not in summaries._jdf.queryExecution().toString()
+    drugs = {"presentation": "0201010A0AAAAAA", "chemical": "0201010A0", "section": "0201", "all": "*"}
+    expected = {(level, org, drug_level, drug, items) for level, org, items in (
+        ("practice", "Z1", 3), ("practice", "Z2", 4), ("ccg", "G1", 7), ("all", "*", 7)) for drug_level, drug in drugs.items()}
+    rows = summaries.collect()
+    assert len(rows) == 16 and {(r.org_level, r.org, r.drug_level, r.drug, r["items"]) for r in rows} == expected
