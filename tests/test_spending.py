@@ -141,6 +141,14 @@ def test_one_pass_series_equals_two_pass(spark, odd_dir, sel, org):
     assert one == two
 
 
+def test_series_of_organisations_shuffle_lines_before_comparing_them(spark, small_dir):
+    """Nearly all lines differ, so grouping them in the scan would hold them all in memory."""
+    from rxledger.operators.spending import trailing_series
+    valid = valid_lines(read_table(spark, small_dir, "rx_lines"))
+    plan = trailing_series(valid, F.lit(True), "pct")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [file_path" in plan
+
+
 def test_summaries_do_not_multiply_sums_before_a_shuffle(spark):
     """Twelve summaries of two practices in one group; no sum is copied for each of them."""
     lines = spark.sql("""SELECT DATE '2018-01-01' AS month, practice, 'G1' AS pct, '0201010A0AAAAAA' AS bnf_code, items,
