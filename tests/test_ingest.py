@@ -39,6 +39,11 @@ def test_fact_and_quarantine_cover_every_line_once(spark, odd_dir):
     assert fact.count() + bad.count() == rx.select("file_path", "line_no").distinct().count()
 
 
+def test_late_lines_read_each_file_name_once(spark, small_dir):
+    plan = ig.late_lines_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [file_path" in plan.split("Join Inner")[1]
+
+
 def test_late_lines_keep_their_own_month(spark, mid_dir):
     fact = ig.import_prescribing_month(spark, mid_dir)
     late = fact.filter(F.col("month") < F.to_date(F.regexp_extract("file_path", r"T(\d{6})PDPI", 1), "yyyyMM"))
