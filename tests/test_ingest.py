@@ -175,3 +175,25 @@ def test_repeated_lines_are_counted_in_all_partitions(spark, scratch):
     report = ig.duplicate_lines_report(spark, scratch)
     assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
     assert sorted((r.n_rows, r.n_lines, r.n_repeated, r.n_conflicting) for r in report.collect()) == [(200, 100, 100, 0)] * 2
+
+
+def test_load_writes_each_line_once_and_keeps_one_of_copies_that_differ(spark, small_dir, scratch, monkeypatch):
+    rx = read_table(spark, small_dir, "rx_lines").filter("sha IS NOT NULL AND items IS NOT NULL").limit(300)
+    # Made-up copies: the same lines again, with another number of items and another month.
+    lines = rx.unionByName(rx.withColumn("items", F.col("items") + 1).withColumn("period", F.lit("201801"))).localCheckpoint()
+    staged, stage = {}, ig._stage
+
+    def counting(spark, df, name, *args, **kwargs):
+        out = stage(spark, df, name, *args, **kwargs)
+        staged[name] = out.count()
+        return out
+
+    monkeypatch.setattr(ig, "_stage", counting)
+    for given in (rx, lines):
+        wh = ig.Warehouse(f"{scratch}/{len(staged)}")
+        loaded = ig.load_prescribing_lines(spark, given, wh).collect()
+        fact = spark.read.parquet(wh.fact)
+        keys = ig.valid_lines(given).select("file_path", "line_no").distinct().count()
+        assert fact.count() == fact.select("file_path", "line_no").distinct().count() == keys == sum(r.fact_lines for r in loaded)
+        # Copies that differ alone are worth a copy of the lines.
+        assert given is lines or max(staged.values()) < keys / 2
